@@ -272,7 +272,15 @@ def cross_validate_forest(
     """
     lm = TwoClassLabelIndexer(spec.label, LABEL_INDEX, spec.positive).fit(data)
     labelled = lm.transform(data).where(F.col(LABEL_INDEX).isNotNull())
-    fold_rows = {r[0]: r[1] for r in labelled.groupBy(fold_col).count().collect()}
+    per_class = labelled.groupBy(fold_col, LABEL_INDEX).count().collect()
+    fold_rows: dict = {}
+    fold_classes: dict = {}
+    for r in per_class:
+        fold_rows[r[0]] = fold_rows.get(r[0], 0) + r[2]
+        fold_classes.setdefault(r[0], set()).add(r[1])
+    one_class = sorted(f for f, c in fold_classes.items() if len(c) < 2)
+    if one_class:
+        raise ValueError(f"folds {one_class} hold only one label class; use fewer folds or more rows")
     folds = sorted(fold_rows)
     results: list[dict] = []
     for fold in folds:
