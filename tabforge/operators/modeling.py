@@ -183,16 +183,24 @@ def forest(spec: ForestSpec, max_bins: int | None = None, max_depth: int | None
     )
 
 
+def training_partitions(df: DataFrame, rows_per_partition: int = 25000) -> int:
+    """Partitions for training input: enough to hold ``rows_per_partition`` rows
+    each, at most one per task slot.  Small inputs stay in few partitions, so
+    concurrent candidate fits, not tiny tasks, fill the cluster."""
+    rows = df.count()
+    return max(1, min(default_parallelism(df.sparkSession), -(-rows // rows_per_partition)))
+
+
 def prepare_training(df: DataFrame, key: str, num_partitions: int | None = None, checkpoint: bool = True) -> DataFrame:
     """Fix the partitioning and row order of training rows, then cut lineage.
 
     Rows are hash-partitioned by ``key`` into ``num_partitions`` (default:
-    the cluster's task slots) and sorted within partitions by every column,
-    so seeded bagging sees the same rows in the same order on every run;
-    the result is checkpointed to the session's checkpoint folder.
+    :func:`training_partitions`) and sorted within partitions by every
+    column, so seeded bagging sees the same rows in the same order on every
+    run; the result is checkpointed to the session's checkpoint folder.
     """
     spark = df.sparkSession
-    n = num_partitions or default_parallelism(spark)
+    n = num_partitions or training_partitions(df)
     sortable = [
         F.col(q(f.name))
         for f in df.schema.fields
@@ -262,13 +270,15 @@ def cross_validate_forest(
     spec: ForestSpec,
     grid: Sequence[tuple[int, int]],
     fold_col: str = "fold",
-    parallelism: int = 4,
+    parallelism: int | None = None,
 ) -> list[dict]:
     """AUC of every ``(max_bins, max_depth)`` candidate on every fold.
 
     ``data`` holds labelled rows with ``fold_col``.  For each fold the label
     indexer, feature stages and forests are fitted on the other folds and
-    scored on it.  Returns dicts with max_bins, max_depth, fold, n_rows, auc.
+    scored on it.  Candidates of a fold train concurrently (``parallelism``
+    threads; default one per candidate up to the task slots).  Returns dicts
+    with max_bins, max_depth, fold, n_rows, auc.
     """
     lm = TwoClassLabelIndexer(spec.label, LABEL_INDEX, spec.positive).fit(data)
     labelled = lm.transform(data).where(F.col(LABEL_INDEX).isNotNull())
@@ -291,7 +301,8 @@ def cross_validate_forest(
         tr = feats.transform(lm_f.transform(train_f)).select(spec.model_input, LABEL_INDEX).persist()
         va = feats.transform(lm_f.transform(valid_f)).select(spec.model_input, LABEL_INDEX).persist()
         try:
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            workers = parallelism or min(len(grid), default_parallelism(data.sparkSession))
+            with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
                 models = list(pool.map(lambda c: forest(spec, c[0], c[1]).fit(tr), grid))
             scored = None
             for i, m in enumerate(models):
