@@ -80,9 +80,11 @@ class TwoClassLabelIndexer(Estimator, _LabelParams, DefaultParamsReadable, Defau
     getting 0.0.  NULL labels stay NULL and never form a class.
     """
 
-    def __init__(self, inputCol: str, outputCol: str = LABEL_INDEX, positive: object = None) -> None:
+    def __init__(self, inputCol: str | None = None, outputCol: str = LABEL_INDEX, positive: object = None) -> None:
         super().__init__()
-        self._set(inputCol=inputCol, outputCol=outputCol)
+        self._set(outputCol=outputCol)
+        if inputCol is not None:
+            self._set(inputCol=inputCol)
         if positive is not None:
             self._set(positive=str(positive).lower() if isinstance(positive, bool) else str(positive))
 
@@ -234,6 +236,15 @@ class FittedForest:
             "prediction", "prediction_index"
         )
 
+    def feature_names(self) -> list[str]:
+        """Names of the feature-vector slots: indexed categories, then numbers."""
+        return [f"{c}_index" for c in self.spec.categorical] + list(self.spec.numeric)
+
+    def feature_importances(self) -> list[tuple[str, float]]:
+        """``(slot name, importance)`` of the fitted forest, slots in vector order."""
+        values = self.forest.featureImportances.toArray().tolist()
+        return list(zip(self.feature_names(), values))
+
     def predict(self, df: DataFrame, keep: Sequence[str], out_col: str | None = None) -> DataFrame:
         """``keep`` columns plus the predicted label, in the label's own type."""
         out = out_col or self.spec.label

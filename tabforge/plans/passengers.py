@@ -215,6 +215,11 @@ def top_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.top_values(_train(spark, data_dir), TEXT_COLS)
 
 
+def passenger_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role, NULL/NaN counts, distinct count, mean and mode of every labelled-table column."""
+    return profile.column_profile(_train(spark, data_dir))
+
+
 def approx_distinct_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog distinct-count estimate per column, one pass."""
     return profile.approx_distinct(_train(spark, data_dir))

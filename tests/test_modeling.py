@@ -124,3 +124,27 @@ def test_cross_validation_rejects_single_class_fold(spark):
     spec = ForestSpec([], ["x"], "target", 1, num_trees=2)
     with pytest.raises(ValueError, match="only one label class"):
         cross_validate_forest(df, spec, param_grid([8], [2]), "fold")
+
+
+def test_estimators_round_trip_through_save_and_load(spark, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from tabforge.operators.cleaning import MixedImputer, SparseColumnDropper
+    from tabforge.operators.encoding import FrequencyIndexer
+
+    df = spark.createDataFrame([(1, "a", None), (2, None, 1.0), (None, "a", 3.0), (4, "b", None)], "i int, s string, d double")
+    pipe = Pipeline(stages=[SparseColumnDropper(0.6), MixedImputer(), FrequencyIndexer(["s"], ["s_index"]),
+                            TwoClassLabelIndexer("s", "s_label")])
+    model = pipe.fit(df)
+    model.write().overwrite().save(str(tmp_path / "m"))
+    loaded = PipelineModel.load(str(tmp_path / "m"))
+    assert sorted(map(tuple, loaded.transform(df).collect())) == sorted(map(tuple, model.transform(df).collect()))
+
+
+def test_feature_importances_name_every_slot(spark):
+    df = _majority_rows(spark)
+    spec = ForestSpec(["cat"], ["x"], "target", 1, num_trees=5, max_bins=16, max_depth=3)
+    model = fit_forest(prepare_training(df, "id", 2), spec)
+    imp = dict(model.feature_importances())
+    assert set(imp) == {"cat_index", "x"} and imp["x"] > imp["cat_index"]
+    assert sum(imp.values()) == pytest.approx(1.0)
