@@ -11,8 +11,8 @@ never invert when it is the majority.
 
 Cross-validation fits the feature stages once per fold and shares them
 across all forest candidates of that fold (they do not depend on forest
-settings), trains candidates concurrently, and measures every candidate's
-exact AUC in one distributed job per fold.  Training input is
+settings), trains (fold, candidate) pairs concurrently from one pool, and
+measures each candidate's exact AUC with a distributed job.  Training input is
 hash-partitioned, sorted and checkpointed first, so seeded forests are
 reproducible and the fits survive executor loss.
 """
@@ -20,6 +20,7 @@ reproducible and the fits survive executor loss.
 from __future__ import annotations
 
 import itertools
+import threading
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -287,9 +288,13 @@ def cross_validate_forest(
 
     ``data`` holds labelled rows with ``fold_col``.  For each fold the label
     indexer, feature stages and forests are fitted on the other folds and
-    scored on it.  Candidates of a fold train concurrently (``parallelism``
-    threads; default one per candidate up to the task slots).  Returns dicts
-    with max_bins, max_depth, fold, n_rows, auc.
+    scored on it.  All (fold, candidate) fits share one pool of
+    ``parallelism`` threads (default: the task slots), fold-major, so slow
+    candidates of one fold overlap with the next fold instead of idling the
+    cluster.  A fold's feature stages are fitted once, by its first fit, and
+    its cached training and validation rows are released as soon as its last
+    candidate is scored, so only about two folds are cached at a time.
+    Returns dicts with max_bins, max_depth, fold, n_rows, auc.
     """
     lm = TwoClassLabelIndexer(spec.label, LABEL_INDEX, spec.positive).fit(data)
     labelled = lm.transform(data).where(F.col(LABEL_INDEX).isNotNull())
@@ -303,36 +308,44 @@ def cross_validate_forest(
     if one_class:
         raise ValueError(f"folds {one_class} hold only one label class; use fewer folds or more rows")
     folds = sorted(fold_rows)
-    results: list[dict] = []
-    for fold in folds:
-        train_f = labelled.where(F.col(fold_col) != F.lit(fold))
-        valid_f = labelled.where(F.col(fold_col) == F.lit(fold))
-        lm_f = TwoClassLabelIndexer(spec.label, LABEL_INDEX, spec.positive).fit(train_f)
-        feats = Pipeline(stages=feature_stages(spec)).fit(train_f)
-        tr = feats.transform(lm_f.transform(train_f)).select(spec.model_input, LABEL_INDEX).persist()
-        va = feats.transform(lm_f.transform(valid_f)).select(spec.model_input, LABEL_INDEX).persist()
+
+    frames: dict = {}
+    remaining = {f: len(grid) for f in folds}
+    locks = {f: threading.Lock() for f in folds}
+    done_lock = threading.Lock()
+
+    def fold_frames(fold):
+        with locks[fold]:
+            if fold not in frames:
+                train_f = labelled.where(F.col(fold_col) != F.lit(fold))
+                valid_f = labelled.where(F.col(fold_col) == F.lit(fold))
+                lm_f = TwoClassLabelIndexer(spec.label, LABEL_INDEX, spec.positive).fit(train_f)
+                feats = Pipeline(stages=feature_stages(spec)).fit(train_f)
+                tr = feats.transform(lm_f.transform(train_f)).select(spec.model_input, LABEL_INDEX).persist()
+                va = feats.transform(lm_f.transform(valid_f)).select(spec.model_input, LABEL_INDEX).persist()
+                frames[fold] = (tr, va)
+            return frames[fold]
+
+    def run(task):
+        fold, (bins, depth) = task
+        tr, va = fold_frames(fold)
         try:
-            workers = parallelism or min(len(grid), default_parallelism(data.sparkSession))
-            with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-                models = list(pool.map(lambda c: forest(spec, c[0], c[1]).fit(tr), grid))
-            scored = None
-            for i, m in enumerate(models):
-                part = m.transform(va).select(
-                    F.lit(i).alias("candidate"), positive_probability().alias("score"), F.col(LABEL_INDEX)
-                )
-                scored = part if scored is None else scored.unionByName(part)
-            aucs = {
-                r["candidate"]: r["auc"]
-                for r in exact_auc(scored, "score", F.col(LABEL_INDEX) == 1.0, ["candidate"]).collect()
-            }
+            model = forest(spec, bins, depth).fit(tr)
+            scored = model.transform(va).select(positive_probability().alias("score"), F.col(LABEL_INDEX))
+            auc = exact_auc(scored, "score", F.col(LABEL_INDEX) == 1.0).first()["auc"]
         finally:
-            tr.unpersist()
-            va.unpersist()
-        for i, (bins, depth) in enumerate(grid):
-            results.append(
-                {"max_bins": bins, "max_depth": depth, "fold": int(fold), "n_rows": int(fold_rows[fold]), "auc": aucs.get(i)}
-            )
-    return results
+            with done_lock:
+                remaining[fold] -= 1
+                last = remaining[fold] == 0
+            if last:
+                tr.unpersist()
+                va.unpersist()
+        return {"max_bins": bins, "max_depth": depth, "fold": int(fold), "n_rows": int(fold_rows[fold]), "auc": auc}
+
+    tasks = [(fold, cand) for fold in folds for cand in grid]
+    workers = parallelism or default_parallelism(data.sparkSession)
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        return list(pool.map(run, tasks))
 
 
 def summarize_cv(fold_metrics: Sequence[dict]) -> list[dict]:
