@@ -197,10 +197,14 @@ def training_partitions(df: DataFrame, rows_per_partition: int = 25000) -> int:
 def prepare_training(df: DataFrame, key: str, num_partitions: int | None = None, checkpoint: bool = True) -> DataFrame:
     """Fix the partitioning and row order of training rows, then cut lineage.
 
-    Rows are hash-partitioned by ``key`` into ``num_partitions`` (default:
-    :func:`training_partitions`) and sorted within partitions by every
-    column, so seeded bagging sees the same rows in the same order on every
-    run; the result is checkpointed to the session's checkpoint folder.
+    Rows are spread round-robin over ``num_partitions`` (default:
+    :func:`training_partitions`), so partitions stay equal even when one
+    key or one group of copied rows holds a large share of the data; Spark
+    sorts each input partition before distributing, so the assignment is
+    the same on every run and retry.  Rows are then sorted within
+    partitions by ``key`` and every other column, so seeded bagging sees the
+    same rows in the same order, and the result is checkpointed to the
+    session's checkpoint folder.
     """
     spark = df.sparkSession
     n = num_partitions or training_partitions(df)
@@ -209,7 +213,7 @@ def prepare_training(df: DataFrame, key: str, num_partitions: int | None = None,
         for f in df.schema.fields
         if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) and f.dataType.typeName() != "vector"
     ]
-    out = df.repartition(n, F.col(q(key))).sortWithinPartitions(*sortable)
+    out = df.repartition(n).sortWithinPartitions(F.col(q(key)), *sortable)
     if checkpoint:
         checkpoint_root(spark)
         out = out.checkpoint(eager=True)
