@@ -224,3 +224,24 @@ TRAIN_FITTED_INDEXES_SQL = (
     f"WITH d AS ({DERIVED_FEATURES_SQL}), tr AS (SELECT * FROM d WHERE mark = 'train'), "
     "te AS (SELECT * FROM d WHERE mark = 'test') " + _indexes("tr", "te", "a.passenger_id")
 )
+
+
+def _profile_row(col: str) -> str:
+    role = "categorical" if col in TEXT_COLS else "numeric"
+    floating = col in DOUBLE_COLS
+    nan = f"count(*) FILTER (WHERE isnan({col}))" if floating else "0"
+    if floating:
+        mean = f"avg({col}) FILTER (WHERE NOT isnan({col}))"
+    elif role == "numeric":
+        mean = f"CAST(avg({col}) AS DOUBLE)"
+    else:
+        mean = "CAST(NULL AS DOUBLE)"
+    mode = _mode("passenger_train", col) if role == "categorical" else "CAST(NULL AS VARCHAR)"
+    return (
+        f"SELECT '{col}' AS column_name, '{role}' AS role, count(*) AS rows, count(*) - count({col}) AS null_count, "
+        f"CAST({nan} AS BIGINT) AS nan_count, count(DISTINCT {col}) AS distinct_count, {mean} AS mean, "
+        f"{mode} AS mode FROM passenger_train"
+    )
+
+
+PASSENGER_COLUMN_PROFILE_SQL = " UNION ALL ".join(_profile_row(c) for c in TRAIN_COLS)

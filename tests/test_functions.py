@@ -17,6 +17,7 @@ from tabforge.functions import (
     title_group,
 )
 
+# Made-up names covering the parsing edge cases.
 NAMES = [
     ("Doe, Mr. John", "Doe", "Mr", "Mr"),
     ("van der Berg, the Countess. of X", "van der Berg", "theCountess", "Lady"),

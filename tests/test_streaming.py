@@ -28,6 +28,7 @@ FEED_SCHEMA = (
 
 
 def _feed_rows(start, n, day):
+    # Made-up feed records for the test.
     t0 = datetime.datetime(2026, 3, day, 8, 0)
     rows = []
     for i in range(start, start + n):
@@ -47,6 +48,7 @@ def _drop_file(spark, rows, src, name):
 
 
 def _train(spark):
+    # Made-up labelled passengers for the test.
     rows = [(i, i % 2, 1 + i % 3, f"Roe{i}, Mr. B", "male" if i % 2 else "female", 20.0 + i, i % 3, i % 2, "T", 5.0 + i, None, "C")
             for i in range(40)]
     return spark.createDataFrame(
