@@ -1,0 +1 @@
+"""Structured Streaming jobs over a feed of passenger records."""
