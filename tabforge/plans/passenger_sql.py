@@ -245,3 +245,57 @@ def _profile_row(col: str) -> str:
 
 
 PASSENGER_COLUMN_PROFILE_SQL = " UNION ALL ".join(_profile_row(c) for c in TRAIN_COLS)
+
+
+_NUMERIC_FEATURES = ["pclass", "age", "sibsp", "parch", "fare", "family_size"]
+_SLOTS = [f"{c}_index" for c in _CATEGORIES] + [f"CAST({c} AS DOUBLE)" for c in _NUMERIC_FEATURES]
+
+ASSEMBLED_FEATURES_SQL = (
+    f"WITH d AS ({DERIVED_FEATURES_SQL}), i AS ("
+    + _indexes("d", "d", "a.passenger_id, a.mark, a.label, " + ", ".join(f"a.{c}" for c in _NUMERIC_FEATURES))
+    + f") SELECT passenger_id, mark, label, [{', '.join(_SLOTS)}] AS features FROM i"
+)
+
+
+def _scaled(n: int) -> str:
+    return "[" + ", ".join(
+        f"CASE WHEN hi{k} = lo{k} THEN 0.5 ELSE (features[{k}] - lo{k}) / (hi{k} - lo{k}) END" for k in range(1, n + 1)
+    ) + "]"
+
+
+def _ranges(source: str, n: int) -> str:
+    return "SELECT " + ", ".join(f"min(features[{k}]) AS lo{k}, max(features[{k}]) AS hi{k}" for k in range(1, n + 1)) + f" FROM {source}"
+
+
+MINMAX_SCALED_SQL = (
+    f"WITH f AS ({ASSEMBLED_FEATURES_SQL}), r AS ({_ranges('f', len(_SLOTS))}) "
+    f"SELECT passenger_id, mark, {_scaled(len(_SLOTS))} AS scaled FROM f, r"
+)
+
+TRAIN_FITTED_MINMAX_SQL = (
+    f"WITH f AS ({ASSEMBLED_FEATURES_SQL}), tr AS (SELECT * FROM f WHERE mark = 'train'), "
+    f"r AS ({_ranges('tr', len(_SLOTS))}) "
+    f"SELECT passenger_id, {_scaled(len(_SLOTS))} AS scaled FROM f, r WHERE mark = 'test'"
+)
+
+EMBARKED_ONE_HOT_SQL = (
+    f"WITH d AS ({DERIVED_FEATURES_SQL}), i AS ({_indexes('d', 'd', 'a.passenger_id, a.mark')}), "
+    "k AS (SELECT count(DISTINCT embarked) AS k FROM d) "
+    "SELECT passenger_id, mark, embarked_index, "
+    "list_transform(range(k.k), lambda x: CASE WHEN x = embarked_index THEN CAST(1.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END) "
+    "AS embarked_onehot FROM i, k"
+)
+
+
+def _z(col: str) -> str:
+    return (
+        f"CASE WHEN s_{col} = 0 OR s_{col} IS NULL THEN (CASE WHEN {col} IS NOT NULL THEN 0.0 END) "
+        f"ELSE ({col} - m_{col}) / s_{col} END AS {col}_z"
+    )
+
+
+STANDARD_SCORES_SQL = (
+    f"WITH d AS ({DERIVED_FEATURES_SQL}), s AS (SELECT "
+    + ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in ["age", "fare", "family_size"])
+    + f" FROM d) SELECT passenger_id, mark, {_z('age')}, {_z('fare')}, {_z('family_size')} FROM d, s"
+)
