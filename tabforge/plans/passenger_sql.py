@@ -299,3 +299,11 @@ STANDARD_SCORES_SQL = (
     + ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in ["age", "fare", "family_size"])
     + f" FROM d) SELECT passenger_id, mark, {_z('age')}, {_z('fare')}, {_z('family_size')} FROM d, s"
 )
+
+
+SURVIVAL_BY_TITLE_CLASS_SQL = (
+    f"SELECT {_GROUP} AS title_group, pclass, count(*) AS n, CAST(sum(survived) AS BIGINT) AS survivors, "
+    "CAST(sum(survived) AS DOUBLE) / count(*) AS survival_rate "
+    f"FROM (SELECT *, {_RAW_TITLE} AS raw_title FROM passenger_train WHERE survived IS NOT NULL) "
+    "GROUP BY 1, 2"
+)

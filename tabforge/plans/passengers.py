@@ -87,6 +87,20 @@ def title_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def survival_by_title_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled passengers, survivors and survival rate per title group and travel class.
+
+    Shows how much signal the title feature carries beyond class; NULL title
+    groups (unknown titles, unparsable names) form their own group.
+    """
+    labelled = _train(spark, data_dir).where(F.col(LABEL).isNotNull())
+    return (
+        labelled.groupBy(recode_values(raw_title("name"), TITLE_GROUPS).alias("title_group"), "pclass")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(LABEL)).cast("bigint").alias("survivors"))
+        .withColumn("survival_rate", F.col("survivors") / F.col("n"))
+    )
+
+
 def unparsed_names_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of either half whose name yields no title group, with the reason."""
     train, test = load_halves(spark, data_dir)
