@@ -50,7 +50,10 @@ def category_labels(df: DataFrame, columns: Sequence[str], max_categories: int =
     """
     if not columns:
         return {}
-    freq = value_frequencies(df, columns).where(F.col("value").isNotNull()).persist()
+    # Cached plans keep their shuffle partition count, so cap this small
+    # table at the task slots before caching it.
+    slots = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    freq = value_frequencies(df, columns).where(F.col("value").isNotNull()).coalesce(slots).persist()
     try:
         sizes = {r["column_name"]: r["k"] for r in freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("k")).collect()}
         too_many = {c: k for c, k in sizes.items() if k > max_categories}
