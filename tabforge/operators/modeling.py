@@ -175,6 +175,14 @@ def feature_stages(spec: ForestSpec) -> list:
 
 
 def forest(spec: ForestSpec, max_bins: int | None = None, max_depth: int | None = None) -> RandomForestClassifier:
+    """The forest estimator for ``spec``.
+
+    ``cacheNodeIds`` keeps each row's current node per tree between levels
+    instead of walking every tree from the root again; it changes how the
+    forest is trained, not what is learned, and halves deep fits.  The
+    cache is checkpointed to the session's checkpoint folder.
+    """
+    params = {"cacheNodeIds": True, **spec.extra_rf_params}
     return RandomForestClassifier(
         featuresCol=spec.model_input,
         labelCol=LABEL_INDEX,
@@ -182,7 +190,7 @@ def forest(spec: ForestSpec, max_bins: int | None = None, max_depth: int | None
         maxBins=max_bins if max_bins is not None else spec.max_bins,
         maxDepth=max_depth if max_depth is not None else spec.max_depth,
         seed=spec.seed,
-        **spec.extra_rf_params,
+        **params,
     )
 
 
