@@ -69,14 +69,13 @@ def _contains_any(text: Column, phrases: tuple[str, ...]) -> Column:
 
 
 def _line_fails(line: Column, rules: LineRules) -> Column:
-    """Whether a line fails; the columns has_* tell which rules the whole text can break."""
     symbols = _length_without(line, "[^#*$%&|<>]+")
     unpunctuated = line.rlike("^[^.,;:!?…。]*+$") & (F.size(F.split(line, " ")) > rules.unpunctuated_words)
     return (
         unpunctuated
-        | (F.col("has_symbols") & (symbols > rules.max_symbol_share * F.char_length(line)))
-        | (F.col("has_shouts") & line.rlike(f"(?:[!?]{{2}}[^!?]*+){{{rules.max_shouts + 1}}}"))
-        | (F.col("has_boilerplate") & _contains_any(line, BOILERPLATE))
+        | line.rlike(f"(?:[!?]{{2}}[^!?]*+){{{rules.max_shouts + 1}}}")
+        | (symbols > rules.max_symbol_share * F.char_length(line))
+        | _contains_any(line, BOILERPLATE)
     )
 
 
@@ -112,19 +111,15 @@ def judge_documents(docs: DataFrame, text: str = "text", rules: LineRules = Line
             words(F.col("source")).alias("words"),
             F.split("source", "\n").alias("lines"),
             _length_without(F.col("source"), f"[^{SYMBOLS}]+").cast("long").alias("n_symbols"),
-            _contains_any(F.col("source"), ("!!", "??", "!?", "?!")).alias("has_shouts"),
-            _contains_any(F.col("source"), BOILERPLATE).alias("has_boilerplate"),
         )
-        .withColumn("has_symbols", F.col("n_symbols") > 0)
     )
     pairs = split_up.select(
         "doc",
-        "lines",
         "n_symbols",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1))).alias("windows"),
-        F.transform("lines", lambda line: _line_fails(line, rules)).alias("fails"),
+        F.transform("lines", lambda line: F.struct(line.alias("line"), _line_fails(line, rules).alias("fails"))).alias("lines"),
         F.filter("lines", lambda line: line.rlike("[^ \\t-\\r]")).alias("worded"),
     )
     # A text that repeats eight words repeats four; few clean texts do, and only those go on.
@@ -158,7 +153,8 @@ def judge_documents(docs: DataFrame, text: str = "text", rules: LineRules = Line
         F.lit(0).cast("long"),
         lambda total, n: total + n,
     )
-    failed_lines = F.filter("lines", lambda line, i: F.get("fails", i))
+    failed_lines = F.transform(F.filter("lines", lambda x: x["fails"]), lambda x: x["line"])
+    passed_lines = F.transform(F.filter("lines", lambda x: ~x["fails"]), lambda x: x["line"])
     measured = repeated.select(
         "doc",
         "n_words",
@@ -166,7 +162,7 @@ def judge_documents(docs: DataFrame, text: str = "text", rules: LineRules = Line
         "n_symbols",
         (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.array_join(F.filter("lines", lambda line, i: ~F.get("fails", i)), "\n").alias("cleaned"),
+        F.array_join(passed_lines, "\n").alias("cleaned"),
         _length_without(F.array_join(failed_lines, " "), "[ \\t-\\r]+").cast("long").alias("lost_chars"),
     )
     failed = (F.col("n_words") < rules.min_words) | (
@@ -181,9 +177,11 @@ def keep_clean_documents(docs: DataFrame, text: str = "text", rules: LineRules =
 
     A column ``n_chars`` is brought up to date with the cleaned text.
     """
-    kept = judge_documents(docs, text, rules).where("kept")
     replaced = {text: F.col("cleaned"), "n_chars": F.char_length("cleaned").cast("long")}
-    return kept.select(*(replaced.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+    row = F.struct(*(replaced.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+    # Exploding a NULL leaves no row.  Spark would move a plain filter below the
+    # measures and compute them all a second time inside it.
+    return judge_documents(docs, text, rules).select(F.explode(F.when(F.col("kept"), F.array(row))).alias("row")).select("row.*")
 
 
 def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
