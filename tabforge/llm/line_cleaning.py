@@ -20,22 +20,21 @@ from tabforge.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
 
-# Phrases that mark legal notices and page furniture; each also counts with a capital first letter.
-_PHRASES = (
-    "all rights reserved",
-    "licensed under the",
-    "released under the",
-    "privacy policy",
-    "terms of use",
-    "terms of service",
-    "cookie",
-    "javaScript",
-    "click here",
-    "subscribe to",
-    "sign up for",
-    "lorem ipsum",
+# Legal notices and page furniture, without their first letter so that its case does not matter.
+BOILERPLATE = (
+    "ll rights reserved",
+    "icensed under the",
+    "eleased under the",
+    "rivacy policy",
+    "erms of use",
+    "erms of service",
+    "ookie",
+    "avaScript",
+    "lick here",
+    "ubscribe to",
+    "ign up for",
+    "orem ipsum",
 )
-BOILERPLATE = tuple(form for p in _PHRASES for form in (p, p[0].upper() + p[1:]))
 
 WINDOW = 8
 
@@ -113,17 +112,21 @@ def judge_documents(docs: DataFrame, text: str = "text", rules: LineRules = Line
             _length_without(F.col("source"), f"[^{SYMBOLS}]+").cast("long").alias("n_symbols"),
         )
     )
-    pairs = split_up.select(
+    fours = split_up.select(
         "doc",
         "n_symbols",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1))).alias("windows"),
+        F.slice(
+            F.transform("words", lambda w, i: F.xxhash64(w, *(F.get("words", i + k) for k in (1, 2, 3)))),
+            1,
+            F.greatest(F.size("words") - 3, F.lit(0)),
+        ).alias("windows"),
         F.transform("lines", lambda line: F.struct(line.alias("line"), _line_fails(line, rules).alias("fails"))).alias("lines"),
         F.filter("lines", lambda line: line.rlike("[^ \\t-\\r]")).alias("worded"),
     )
     # A text that repeats eight words repeats four; few clean texts do, and only those go on.
-    fours = _wider_windows(pairs, 2).withColumn("windows", F.when(_has_repeats("windows"), F.col("windows")))
+    fours = fours.withColumn("windows", F.when(_has_repeats("windows"), F.col("windows")))
     windows = _wider_windows(fours, 4)
     # Only texts with a repeated window pay for finding where the repeats lie.
     ordered = windows.withColumn(
