@@ -94,7 +94,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     is done turn by turn.
     """
     rendered = render_turns(turns.select("conv_id", "turn", "role", "text"))
-    place = [F.col("turn"), F.coalesce("role", F.lit("")).alias("role")]
+    place = [F.col("turn"), *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text"))]
     gathered = rendered.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct(*place, "rendered", "loss_start", "loss_length"))).alias("turns")
     )

@@ -62,6 +62,10 @@ class PairwiseModel:
         return 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
 
 
+def _table(rows: list[list[float]]) -> np.ndarray:
+    return np.array(rows, dtype=float).reshape(-1, len(features("")))
+
+
 def fit_pairs(rows: np.ndarray, good: np.ndarray, n_pairs: int = 100_000, penalty: float = 1.0) -> PairwiseModel:
     """Fit on random (good, bad) pairs by Newton steps.
 
@@ -100,7 +104,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = 20
         .toPandas()
         .sort_values(["label", "row"], key=lambda c: c.map(lambda v: tuple(v) if hasattr(v, "__len__") else v))
     )
-    rows = np.array(known["row"].tolist(), dtype=float).reshape(len(known), -1)
+    rows = _table(known["row"].tolist())
     return fit_pairs(rows, known["label"].to_numpy() == 1)
 
 
@@ -109,7 +113,7 @@ def score_quality(docs: DataFrame, model: PairwiseModel, text: str = "text", sco
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(np.array([features(t) for t in texts]).reshape(len(texts), -1)))
+        return pd.Series(model.scores(_table([features(t) for t in texts])))
 
     return docs.withColumn(score, scored(F.coalesce(F.col(text), F.lit(""))))
 
