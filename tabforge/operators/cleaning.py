@@ -122,39 +122,36 @@ def _json_value(v: object) -> object:
 
 
 def learn_fill_values(
-    df: DataFrame, fields: Sequence[T.StructField], nan_as_missing: bool = True, modes_only_if_null: bool = True
+    df: DataFrame, fields: Sequence[T.StructField], nan_as_missing: bool = True
 ) -> dict[str, dict]:
     """Fill value per column: mean for numbers, most frequent value for text/boolean.
 
     Means skip NULL (and NaN when ``nan_as_missing``) and are learned for
     every numeric column, so later data with NULLs where the fitted rows had
     none is still filled.  Modes skip NULL, break ties by the smallest value
-    in binary order (``false`` before ``true`` for booleans); with
-    ``modes_only_if_null`` they are learned only for text/boolean columns
-    that hold NULLs, since a frequency count of a high-cardinality column is
-    the expensive part.  Columns whose statistic
+    in binary order (``false`` before ``true`` for booleans) and are likewise
+    learned for every text and boolean column.  Columns whose statistic
     is undefined (all NULL) get no entry and are left unchanged.  Two Spark
-    jobs in total: NULL counts and means in one pass, then all modes.
+    jobs in total: all means in one pass, then all modes.
     """
     numeric = [f for f in fields if column_role(f.dataType) == NUMERIC]
     text = [f for f in fields if column_role(f.dataType) == CATEGORICAL]
     fills: dict[str, dict] = {}
     if not numeric and not text:
         return fills
-    aggs = [F.count_if(F.col(q(f.name)).isNull()).alias(f"n{i}") for i, f in enumerate(text)]
+    aggs = []
     for i, f in enumerate(numeric):
         c = F.col(q(f.name))
         if is_floating(f.dataType) and nan_as_missing:
             c = F.when(~F.isnan(c), c)
         aggs.append(F.avg(c).alias(f"m{i}"))
-    row = df.agg(*aggs).first()
+    row = df.agg(*aggs).first() if aggs else None
     for i, f in enumerate(numeric):
         v = row[f"m{i}"]
         if v is not None:
             fills[f.name] = {"kind": "mean", "value": _json_value(v)}
-    with_nulls = [f.name for i, f in enumerate(text) if row[f"n{i}"] > 0 or not modes_only_if_null]
-    if with_nulls:
-        for r in top_values(df, with_nulls).collect():
+    if text:
+        for r in top_values(df, [f.name for f in text]).collect():
             if r["top_value"] is not None:
                 fills[r["column_name"]] = {"kind": "mode", "value": r["top_value"]}
     return fills
@@ -195,10 +192,7 @@ class MixedImputer(Estimator, _ImputerParams, DefaultParamsReadable, DefaultPara
 
     def _fit(self, dataset: DataFrame) -> "MixedImputerModel":
         fields = self._columns(dataset.schema)
-        # Named columns always get a fill value; "every column" skips the
-        # costly modes of text columns that have no NULLs to fill.
-        named = bool(self.getOrDefault(self.inputCols))
-        fills = learn_fill_values(dataset, fields, self.getOrDefault(self.nanAsMissing), not named)
+        fills = learn_fill_values(dataset, fields, self.getOrDefault(self.nanAsMissing))
         model = MixedImputerModel(fills)
         model._set(
             inputCols=self.getOrDefault(self.inputCols),

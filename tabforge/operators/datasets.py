@@ -89,6 +89,29 @@ def schema_differences(spark: SparkSession, train: DataFrame, test: DataFrame) -
     return spark.createDataFrame(compare_schemas(train.schema, test.schema), SCHEMA_DIFF_SCHEMA)
 
 
+_WIDTHS = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4, T.FloatType: 5, T.DoubleType: 6}
+
+
+def _holds(wide: T.DataType, narrow: T.DataType) -> bool:
+    """Whether every value of ``narrow`` keeps its meaning as ``wide``."""
+    if isinstance(wide, T.StringType) or isinstance(narrow, T.NullType):
+        return True
+    if type(wide) in _WIDTHS and type(narrow) in _WIDTHS:
+        return _WIDTHS[type(wide)] >= _WIDTHS[type(narrow)]
+    return isinstance(wide, T.DoubleType) and isinstance(narrow, T.DecimalType)
+
+
+def widen_to(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``train`` with each column widened where only ``test``'s type holds the values of both."""
+    test_types = {f.name: f.dataType for f in test.schema.fields}
+    wider = {
+        f.name: F.col(q(f.name)).cast(test_types[f.name])
+        for f in train.schema.fields
+        if f.name in test_types and not _holds(f.dataType, test_types[f.name]) and _holds(test_types[f.name], f.dataType)
+    }
+    return train.withColumns(wider) if wider else train
+
+
 def align_to(
     test: DataFrame,
     train_schema: T.StructType,
@@ -102,7 +125,8 @@ def align_to(
     type (a typed NULL by default).  A test column train lacks, or a train
     column other than the label that test lacks, raises ``ValueError``
     naming it.  With ``check_types`` differing types are errors too;
-    otherwise test values are cast to train's types.
+    otherwise test values are cast to train's types, which must be able to hold
+    them: a cast that could lose digits or fail raises ``ValueError`` too.
     """
     test_cols = set(test.columns)
     train_cols = [f.name for f in train_schema.fields]
@@ -123,7 +147,7 @@ def align_to(
             continue
         if test_types[f.name] == f.dataType:
             exprs.append(F.col(q(f.name)))
-        elif check_types:
+        elif check_types or not _holds(f.dataType, test_types[f.name]):
             raise ValueError(
                 f"column {f.name!r} is {f.dataType.simpleString()} in train "
                 f"but {test_types[f.name].simpleString()} in test"
@@ -143,12 +167,14 @@ def union_train_test(
 ) -> DataFrame:
     """Stack tagged halves (``UNION ALL``, duplicates kept) after aligning test.
 
+    Where the halves differ in type, both take the wider one.
     ``label_fill`` is what an absent test label becomes; ``0`` reproduces the
     classic placeholder, the default NULL keeps unlabelled rows recognisable.
     """
-    left = tag_origin(train, tags[0], tag_col)
     if test is None:
-        return left
+        return tag_origin(train, tags[0], tag_col)
+    train = widen_to(train, test)
+    left = tag_origin(train, tags[0], tag_col)
     right = tag_origin(align_to(test, train.schema, label, label_fill), tags[1], tag_col)
     return left.unionByName(right)
 

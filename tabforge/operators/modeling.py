@@ -67,10 +67,12 @@ def label_class_counts(df: DataFrame, label: str, limit: int = 20) -> tuple[list
     return classes, nulls
 
 
-def require_two_classes(classes: Sequence[tuple[object, int]], label: str) -> None:
+def require_two_classes(classes: Sequence[tuple[object, int]], label: str, shown: int = 20) -> None:
+    """Raise unless there are exactly two classes; ``classes`` may be cut off after ``shown``."""
     if len(classes) != 2:
-        found = [c for c, _ in classes]
-        raise ValueError(f"label {label!r} must have exactly two classes; found {len(found)}: {found}")
+        found = [c for c, _ in classes[:shown]]
+        number = f"more than {shown}, among them" if len(classes) > shown else f"{len(classes)}:"
+        raise ValueError(f"label {label!r} must have exactly two classes; found {number} {found}")
 
 
 class TwoClassLabelIndexer(Estimator, _LabelParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -196,10 +198,9 @@ def forest(spec: ForestSpec, max_bins: int | None = None, max_depth: int | None
 
 def training_partitions(df: DataFrame, rows_per_partition: int = 25000) -> int:
     """Partitions for training input: enough to hold ``rows_per_partition`` rows
-    each, at most one per task slot.  Small inputs stay in few partitions, so
-    concurrent candidate fits, not tiny tasks, fill the cluster."""
-    rows = df.count()
-    return max(1, min(default_parallelism(df.sparkSession), -(-rows // rows_per_partition)))
+    each.  The number follows from the rows alone, so a seeded forest is the same
+    on every cluster."""
+    return max(1, -(-df.count() // rows_per_partition))
 
 
 def prepare_training(df: DataFrame, key: str, num_partitions: int | None = None, checkpoint: bool = True) -> DataFrame:

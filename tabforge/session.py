@@ -3,12 +3,12 @@
 Jobs that cut lineage (``DataFrame.checkpoint``) or stage intermediate
 tables write under the folder named by ``spark.checkpoint.dir``.  On a
 cluster that folder is shared storage configured by the operator; it is
-only chosen here when the session has none and runs in local mode.
+only chosen here when the session has none.
 """
 
 from __future__ import annotations
 
-import tempfile
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,9 +18,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, configuring it if needed.
 
     Order: the SparkContext's current checkpoint dir, then the
-    ``spark.checkpoint.dir`` setting.  A local-mode session with neither
-    gets a fresh temporary folder; a cluster session without one is an
-    error, because machine-local folders are not visible to executors.
+    ``spark.checkpoint.dir`` setting.  A session with neither gets a folder of
+    its own on Hadoop's default file system.  On a cluster whose default file
+    system is local that is an error, because executors would not see it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -35,8 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tabforge-checkpoint-"))
+    hadoop = sc._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(sc._jsc.hadoopConfiguration())
+    if hadoop.getScheme() != "file" or re.fullmatch(r"local(\[.*\])?", sc.master):
+        sc.setCheckpointDir(f"/tmp/tabforge-{sc.applicationId}")
         return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at shared storage so that "

@@ -14,7 +14,7 @@ from tabforge.plans import recipe
 from tabforge.plans.passenger_models import passenger_spec
 from tabforge.operators.modeling import fit_forest, prepare_training
 from tabforge.session import scratch_path
-from tabforge.sources.tables import read_table
+from tabforge.sources.tables import read_table, table_path
 from tabforge.streaming.manifest import (
     append_to_parquet,
     clean_feed,
@@ -27,7 +27,12 @@ from tabforge.streaming.manifest import (
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed as a stream, whether its table is one file or a folder of files."""
     schema = read_table(spark, data_dir, recipe.FEED_TABLE).schema
+    path = table_path(data_dir, recipe.FEED_TABLE)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return read_feed(spark, path, schema, file_glob="*.parquet")
     return read_feed(spark, data_dir, schema, file_glob=f"{recipe.FEED_TABLE}.parquet")
 
 

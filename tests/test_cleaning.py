@@ -110,3 +110,9 @@ def test_profile_jobs_do_not_grow_with_width(spark):
     wide = spark.range(10).select(*[F.when(F.col("id") % (k + 2) == 0, None).otherwise(F.col("id")).alias(f"c{k}") for k in range(40)])
     plan = profile.null_counts(wide)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 1
+
+
+def test_text_without_nulls_still_gets_a_fill_value(spark):
+    fitted = MixedImputer().fit(spark.createDataFrame([("a",), ("a",), ("b",)], "port string"))
+    filled = fitted.transform(spark.createDataFrame([(None,), ("c",)], "port string"))
+    assert [r.port for r in filled.collect()] == ["a", "c"]

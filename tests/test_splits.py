@@ -41,3 +41,15 @@ def test_split_by_tag_drops_tag(spark):
     test = spark.createDataFrame([(2,)], "id int")
     a, b = split_by_tag(union_train_test(train, test, "y"))
     assert a.columns == ["id", "y"] and [tuple(r) for r in b.collect()] == [(2, None)]
+
+
+def test_stacking_widens_types_and_refuses_those_without_a_common_form(spark):
+    import pytest
+
+    from tabforge.operators.datasets import union_train_test
+
+    train = spark.createDataFrame([(1, 30)], "id long, age int")
+    stacked = union_train_test(train, spark.createDataFrame([(2, 0.42)], "id long, age double"), None)
+    assert sorted(r.age for r in stacked.collect()) == [0.42, 30.0]
+    with pytest.raises(ValueError, match="age"):
+        union_train_test(train, spark.createDataFrame([(2, True)], "id long, age boolean"), None)

@@ -113,3 +113,13 @@ def test_score_feed_gives_one_row_per_passenger(spark, tmp_path):
     got = spark.read.parquet(out)
     assert got.count() == 10 and got.select("passenger_id").distinct().count() == 10
     assert got.where(F.col("survived").isNull()).count() == 0
+
+
+def test_feed_may_be_a_folder_of_files(spark, small_dir, tmp_path):
+    from tabforge.sources.tables import read_table
+    from tabforge.streaming.jobs import stream_clean_manifest
+
+    for name in ("passenger_train", "manifest_feed"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    expected = read_table(spark, small_dir, "manifest_feed").count()
+    assert stream_clean_manifest(spark, str(tmp_path)).count() == expected
