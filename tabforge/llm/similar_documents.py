@@ -16,7 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabforge.llm.components import connected_components
@@ -63,8 +63,6 @@ def signatures(shingles: np.ndarray, percent: int, bands: np.ndarray) -> np.ndar
     found = []
     for band in range(own, own + 1 + (size * 100 >= percent * int(bands[own + 1]))):
         largest = int(bands[band + 1]) - 1
-        if band > own:  # partners in the next band are no larger than this set allows
-            largest = int(bands[band + 1]) - 1
         differ = 2 * largest * (100 - percent) // (100 + percent)
         parts = -(-(differ + 1) // 2) if differ else 1
         mixed = (shingles ^ (shingles >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93 + 2 * band)
@@ -224,8 +222,10 @@ def similar_groups(docs: DataFrame, rule: Similarity = Similarity(), text: str =
     firsts = classes.select(F.col("first_id").alias("id")).distinct()
     distinct_texts = texts.join(firsts, "id", "left_semi")
     signed = _signature_rows(distinct_texts, rule)
-    shared = signed.groupBy("signature").agg(F.min("id").alias("a"), F.collect_set("id").alias("ids")).where("size(ids) > 1")
-    candidates = connected_components(shared.select("a", F.explode("ids").alias("b")))
+    # Only ids and signatures move, and every holder is tied to the smallest one.
+    leader = F.min("id").over(Window.partitionBy("signature"))
+    shared = signed.select("id", leader.alias("leader")).where("id != leader")
+    candidates = connected_components(shared.select(F.col("leader").alias("a"), F.col("id").alias("b")))
     links = _links_between(distinct_texts, candidates, rule)
     found = connected_components(links).withColumnRenamed("component", "reached")
     grouped = classes.join(found, F.col("first_id") == F.col("node"), "left").select(
