@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabforge.llm.hash_ranges import range_of, ranges_for, runs, unpack
+from tabforge.llm.hash_ranges import pack, range_of, ranges_for, runs, unpack
 from tabforge.llm.words import join_hashes, word_hashes
 from tabforge.sources.tables import read_table
 
@@ -45,7 +45,7 @@ def _chunk_counts(n_ranges: int):
         found, counts = np.unique(grams, return_counts=True)
         found, counts = np.append(EVERY_WORD, found), np.append(sizes.sum(), counts)
         rows = [
-            (chunk["chunk"].iloc[0], part, found[at].tobytes(), counts[at].tobytes())
+            (chunk["chunk"].iloc[0], part, pack(found[at]), pack(counts[at]))
             for part, at in runs(range_of(found, n_ranges))
         ]
         return pd.DataFrame(rows, columns=["chunk", "part", "grams", "counts"])
@@ -58,7 +58,7 @@ def _corpus_counts(part: pd.DataFrame) -> pd.DataFrame:
     _, gram = np.unique(unpack(part["grams"]), return_inverse=True)
     totals = np.bincount(gram, unpack(part["counts"], np.int64)).astype(np.int64)[gram]
     ends = np.cumsum(part["grams"].str.len().to_numpy() // 8)
-    packed = [totals[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)]
+    packed = [pack(totals[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
     return pd.DataFrame({"chunk": part["chunk"], "part": part["part"], "totals": packed})
 
 

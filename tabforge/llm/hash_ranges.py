@@ -34,6 +34,12 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(values[start]), slice(start, end)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """64-bit values with all first bytes together, then all second ones: leading bytes repeat and compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
 def unpack(packed: list[bytes], kind: type = np.uint64) -> np.ndarray:
     """All values of several packed arrays, in order."""
-    return np.frombuffer(b"".join(packed), kind)
+    parts = [np.frombuffer(p, np.uint8).reshape(8, -1).T.reshape(-1) for p in packed]
+    return np.concatenate([np.empty(0, np.uint8), *parts]).view(kind)
