@@ -16,10 +16,11 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.llm.components import connected_components
+from tabforge.llm.hash_ranges import pack, range_of, ranges_for, runs, unpack
 from tabforge.llm.words import join_hashes, word_hashes
 from tabforge.session import checkpoint_root
 from tabforge.sources.tables import read_table
@@ -100,11 +101,12 @@ def _describe(docs: DataFrame, rule: Similarity) -> DataFrame:
     return docs.mapInPandas(describe, "id long, n_shingles long, print_a long, print_b long")
 
 
-def _signature_rows(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """``signature`` and ``id`` rows of all documents.
+def _signature_rows(docs: DataFrame, rule: Similarity, n_ranges: int) -> DataFrame:
+    """The signatures of all documents, packed by range: ``ids``, how many each has, and the signatures.
 
     Documents of one batch that share a signature send it once and are tied to
-    each other by one more row, so large groups of copies shrink before the shuffle.
+    each other by one more signature, so large groups of copies shrink before the
+    shuffle.
     """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,22 +121,38 @@ def _signature_rows(docs: DataFrame, rule: Similarity) -> DataFrame:
                     made.append(signatures(shingles, rule.percent, bands))
                     ids.append(np.full(len(made[-1]), doc, np.int64))
             if made:
-                every, owner = np.concatenate(made), np.concatenate(ids)
-                order = np.lexsort((owner, every))
-                every, owner = every[order], owner[order]
-                first = np.append(True, every[1:] != every[:-1])
-                leader = owner[np.maximum.accumulate(np.where(first, np.arange(len(every)), 0))]
+                every, owner, first, leader = _by_signature(np.concatenate(made), np.concatenate(ids))
                 tied = np.unique(np.stack([leader[~first], owner[~first]]), axis=1)
                 tied = tied[:, tied[0] != tied[1]]
                 tie = join_hashes(np.uint64(97) + tied[0].astype(np.uint64), tied[0].astype(np.uint64))
-                yield pd.DataFrame(
-                    {
-                        "signature": np.concatenate([every[first], tie, tie]).astype(np.int64),
-                        "id": np.concatenate([owner[first], tied[0], tied[1]]),
-                    }
-                )
+                every = np.concatenate([every[first], tie, tie])
+                owner = np.concatenate([owner[first], tied[0], tied[1]])
+                part = range_of(every, n_ranges)
+                order = np.lexsort((owner, part))
+                every, owner = every[order], owner[order]
+                rows = []
+                for number, at in runs(part[order]):
+                    holders, held = np.unique(owner[at], return_counts=True)
+                    rows.append((number, pack(holders), pack(held), pack(every[at])))
+                yield pd.DataFrame(rows, columns=["part", "ids", "held", "signatures"])
+
+    return docs.mapInPandas(sign, "part long, ids binary, held binary, signatures binary")
+
+
+def _by_signature(every: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures and owners in order, which of them come first, and each one's smallest owner."""
+    order = np.lexsort((owner, every))
+    every, owner = every[order], owner[order]
+    first = np.append(True, every[1:] != every[:-1])
+    return every, owner, first, owner[np.maximum.accumulate(np.where(first, np.arange(len(every)), 0))]
+
 
-    return docs.mapInPandas(sign, "signature long, id long")
+def _sharing(part: pd.DataFrame) -> pd.DataFrame:
+    """Tie every holder of a signature to the smallest one."""
+    owner = np.repeat(unpack(part["ids"], np.int64), unpack(part["held"], np.int64))
+    _, owner, _, leader = _by_signature(unpack(part["signatures"]), owner)
+    tied = np.unique(np.stack([leader, owner])[:, leader != owner], axis=1)
+    return pd.DataFrame({"a": tied[0], "b": tied[1]})
 
 
 def _links_within(rule: Similarity):
@@ -221,11 +239,8 @@ def similar_groups(docs: DataFrame, rule: Similarity = Similarity(), text: str =
     classes = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first_id"))
     firsts = classes.select(F.col("first_id").alias("id")).distinct()
     distinct_texts = texts.join(firsts, "id", "left_semi")
-    signed = _signature_rows(distinct_texts, rule)
-    # Only ids and signatures move, and every holder is tied to the smallest one.
-    leader = F.min("id").over(Window.partitionBy("signature"))
-    shared = signed.select("id", leader.alias("leader")).where("id != leader")
-    candidates = connected_components(shared.select(F.col("leader").alias("a"), F.col("id").alias("b")))
+    signed = _signature_rows(distinct_texts, rule, ranges_for(texts, "text"))
+    candidates = connected_components(signed.groupBy("part").applyInPandas(_sharing, "a long, b long"))
     links = _links_between(distinct_texts, candidates, rule)
     found = connected_components(links).withColumnRenamed("component", "reached")
     grouped = classes.join(found, F.col("first_id") == F.col("node"), "left").select(
