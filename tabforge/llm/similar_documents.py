@@ -16,6 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,25 +81,40 @@ def signatures(shingles: np.ndarray, percent: int, bands: np.ndarray) -> np.ndar
     return np.concatenate(found)
 
 
-def _describe(docs: DataFrame, rule: Similarity) -> DataFrame:
-    """``id``, size and a fingerprint of every document's whole shingle set."""
+def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows of ``docs`` as ``doc``, with ``id``, ``text`` and ``row``, a digest of both.
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    An id may be NULL or stand for different texts, so only id and text together
+    tell documents apart.
+    """
+    number, words = F.col("doc")[key].cast("long"), F.col("doc")[text]
+    both = F.concat(F.coalesce(number.cast("string"), F.lit("")), F.coalesce(F.concat(F.lit(":"), words), F.lit("")))
+    return docs.select(F.struct("*").alias("doc")).select(
+        "doc", number.alias("id"), words.alias("text"), F.unhex(F.md5(both)).alias("row")
+    )
+
+
+def _describe(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """``id``, ``row``, size and a fingerprint of every document's whole shingle set."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t, rule.shingle_words) for t in batch["text"]]
+            sets = [shingle_set(t, rule.shingle_words) for t in batch.column("text").to_pylist()]
             prints = [
                 (int(s.sum()), int(np.bitwise_xor.reduce(join_hashes(s, s)))) if len(s) else (0, 0) for s in sets
             ]
-            yield pd.DataFrame(
-                {
-                    "id": batch["id"],
-                    "n_shingles": [len(s) for s in sets],
-                    "print_a": np.array([a for a, _ in prints], np.uint64).astype(np.int64),
-                    "print_b": np.array([b for _, b in prints], np.uint64).astype(np.int64),
-                }
-            )
-
-    return docs.mapInPandas(describe, "id long, n_shingles long, print_a long, print_b long")
+            columns = {
+                "id": batch.column("id"),  # not through pandas, where a NULL turns whole numbers into floats
+                "row": batch.column("row"),
+                "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "print_a": pa.array(np.array([a for a, _ in prints], np.uint64).astype(np.int64)),
+                "print_b": pa.array(np.array([b for _, b in prints], np.uint64).astype(np.int64)),
+            }
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+
+    return texts.select("id", "row", "text").mapInArrow(
+        describe, "id long, row binary, n_shingles long, print_a long, print_b long"
+    )
 
 
 def _signature_rows(docs: DataFrame, rule: Similarity, n_ranges: int) -> DataFrame:
@@ -225,37 +241,55 @@ def _links_between(docs: DataFrame, groups: DataFrame, rule: Similarity) -> Data
     )
 
 
-def similar_groups(docs: DataFrame, rule: Similarity = Similarity(), text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Every document's group of documents reachable by links.
-
-    Returns ``id``, ``n_shingles`` and ``component_id``, the smallest id of the
-    group; a document without words (or a NULL text) is alone.  Rows that repeat
-    an id are copies or versions of one document and come back once each.
-    """
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    checkpoint_root(docs.sparkSession)
-    described = _describe(texts, rule).checkpoint()
+def _grouped(keyed: DataFrame, rule: Similarity) -> DataFrame:
+    """``id``, ``n_shingles`` and ``first`` of every row: the group's row with the smallest id, NULL last."""
+    texts = keyed.select("id", "row", "text")
+    checkpoint_root(keyed.sparkSession)
+    described = _describe(texts, rule).withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    described = described.withColumn("first", F.struct(F.col("id").isNull().alias("no_id"), "id", "row"))
     same = ["n_shingles", "print_a", "print_b"]
-    classes = described.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("first_id"))
-    firsts = classes.select(F.col("first_id").alias("id")).distinct()
-    distinct_texts = texts.join(firsts, "id", "left_semi")
+    classes = (
+        described.where("n_shingles > 0").groupBy(*same).agg(F.min("first").alias("first"), F.min("node").alias("class"))
+    )
+    distinct_texts = (
+        texts.select("row", "text")
+        .dropDuplicates(["row"])
+        .join(classes.select("first.row", "class"), "row")
+        .select(F.col("class").alias("id"), "text")
+    )
     signed = _signature_rows(distinct_texts, rule, ranges_for(texts, "text"))
     candidates = connected_components(signed.groupBy("part").applyInPandas(_sharing, "a long, b long"))
-    links = _links_between(distinct_texts, candidates, rule)
-    found = connected_components(links).withColumnRenamed("component", "reached")
-    grouped = classes.join(found, F.col("first_id") == F.col("node"), "left").select(
-        *(F.col(c).alias(f"of_{c}") for c in same), F.coalesce("reached", "first_id").alias("component_id")
+    found = connected_components(_links_between(distinct_texts, candidates, rule))
+    reached = classes.join(found, F.col("class") == F.col("node"), "left").select(
+        *(F.col(c).alias(f"of_{c}") for c in same), "first", F.coalesce("component", "class").alias("group")
     )
+    firsts = reached.groupBy("group").agg(F.min("first").alias("group_first"))
+    grouped = reached.drop("first").join(firsts, "group")
     match = [F.col(c) == F.col(f"of_{c}") for c in same]
     return described.join(grouped, match, "left").select(
-        "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
+        "id", "row", "n_shingles", F.coalesce("group_first", "first").alias("first")
     )
 
 
+def similar_groups(docs: DataFrame, rule: Similarity = Similarity(), text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Every document's group of documents reachable by links.
+
+    Returns ``id``, ``n_shingles`` and ``component_id``, the smallest id of the
+    group, for every row; a document without words (or a NULL text) is alone.
+    Rows without an id take part, and ``component_id`` is NULL where no row of the
+    group has one.  Different texts under one id are grouped each by itself.
+    """
+    return _grouped(_keyed(docs, key, text), rule).select("id", "n_shingles", F.col("first.id").alias("component_id"))
+
+
 def keep_one_of_each_group(docs: DataFrame, rule: Similarity = Similarity(), key: str = "doc_id") -> DataFrame:
-    """The document with the smallest id of every group, in the input's columns."""
-    kept = similar_groups(docs, rule, key=key).where("id = component_id").select(F.col("id").alias(key)).distinct()
-    return docs.dropDuplicates([key]).join(kept, key, "left_semi").select(*docs.columns)
+    """The document with the smallest id of every group, in the input's columns.
+
+    A document without an id is kept when no other of its group has one.
+    """
+    keyed = _keyed(docs, key, "text")
+    kept = _grouped(keyed, rule).select("first.row").distinct()
+    return keyed.select("row", "doc").dropDuplicates(["row"]).join(kept, "row", "left_semi").select("doc.*")
 
 
 def near_identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:

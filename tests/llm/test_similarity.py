@@ -55,6 +55,22 @@ def test_document_groups_equal_all_pairs(spark, monkeypatch, rule):
     assert {r.doc_id for r in kept.collect()} == {c for _, c in found.values()}
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_kept(spark):
+    first, second, third, fourth = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    big = 2**60 + 1
+    rows = [
+        (None, first), (None, first), (None, second), (None, None), (None, None),
+        (7, third), (7, fourth), (7, third), (8, fourth + " more"), (big, second), (9, None), (9, ""),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in keep_one_of_each_group(docs).collect()]
+    expected = {(None, first), (big, second), (None, None), (7, third), (7, fourth), (9, None), (9, "")}
+    assert len(kept) == len(expected) and set(kept) == expected
+    groups = sorted((str(r.id), r.n_shingles, str(r.component_id)) for r in similar_groups(docs).collect())
+    assert len(groups) == len(rows)
+    assert groups.count(("None", 36, "None")) == 2 and ("None", 36, str(big)) in groups and ("8", 37, "7") in groups
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(similar_vectors, "CELL_VECTORS", 20)
     monkeypatch.setattr(similar_vectors, "BLOCK_VECTORS", 16)
