@@ -10,7 +10,6 @@ repeated text) already fail.  No rule needs other rows, so nothing shuffles.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +19,53 @@ from tabforge.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
 
-# Legal notices and page furniture, without their first letter so that its case does not matter.
+# Legal notices and page furniture in English, German, French and Spanish, as regular expressions.
 BOILERPLATE = (
-    "ll rights reserved",
-    "icensed under the",
-    "eleased under the",
-    "rivacy policy",
-    "erms of use",
-    "erms of service",
-    "ookie",
-    "avaScript",
-    "lick here",
-    "ubscribe to",
-    "ign up for",
-    "orem ipsum",
+    "all rights reserved",
+    "licen[sc]ed under",
+    "released under the",
+    "privacy polic(?:y|ies)",
+    "terms (?:of|and) (?:use|services?|conditions)",
+    "cookies?",
+    "javascript",
+    "click here",
+    "subscribe to",
+    "sign up for",
+    "lorem ipsum",
+    "alle rechte vorbehalten",
+    "lizenziert unter",
+    "veröffentlicht unter der",
+    "datenschutz(?:erklärung|richtlinien?|bestimmungen)",
+    "nutzungsbedingungen",
+    "klicken sie hier",
+    "hier klicken",
+    "newsletter abonnieren",
+    "abonnieren sie",
+    "tous droits réservés",
+    "sous (?:la )?licence",
+    "politique de confidentialité",
+    "conditions (?:générales )?d['’]utilisation",
+    "cliquez ici",
+    "abonnez-vous",
+    "inscrivez-vous",
+    "todos los derechos reservados",
+    "bajo (?:la |una )?licencia",
+    "política de privacidad",
+    "(?:términos|condiciones) (?:de|del) (?:uso|servicio)",
+    "ha(?:z|ga) clic aquí",
+    "suscríb(?:ete|ase) a",
+)
+
+# Entries of site menus in the same languages.
+MENU_ENTRIES = (
+    "home|about(?: us)?|contact(?: us)?|log ?(?:in|out)|sign ?(?:in|up|out)|register|search|menu|help|faq|site ?map",
+    "news|blog|shop|cart|checkout|(?:my )?account|products|services|support|careers|privacy|terms|downloads?|gallery",
+    "startseite|über uns|kontakt|anmelden|abmelden|registrieren|suche|menü|hilfe|warenkorb|(?:mein )?konto|produkte",
+    "leistungen|impressum|datenschutz|agb|aktuelles|nachrichten|karriere",
+    "accueil|à propos|connexion|déconnexion|inscription|recherche|aide|panier|(?:mon )?compte|produits|boutique",
+    "actualités|mentions légales|plan du site|confidentialité",
+    "inicio|acerca de|quiénes somos|nosotros|contacto|(?:iniciar|cerrar) sesión|registrarse|buscar|ayuda|carrito",
+    "(?:mi )?cuenta|productos|servicios|noticias|tienda|aviso legal|privacidad",
 )
 
 WINDOW = 8
@@ -46,6 +78,8 @@ class LineRules:
     max_symbol_share: symbols among a line's characters; menus such as
     ``Home | News | Contact`` and words with symbol tails exceed it.
     unpunctuated_words: a line of more words must hold a punctuation mark.
+    min_menu_entries: a line without punctuation that is mostly menu entries, and
+    has this many, is a menu.
     max_shouts: doubled exclamation or question marks allowed in a line.
     max_lost_percent: a document may lose this share of its word characters.
     min_words, max_repeat_percent: limits for the whole document.
@@ -53,6 +87,7 @@ class LineRules:
 
     max_symbol_share: float = 0.05
     unpunctuated_words: int = 40
+    min_menu_entries: int = 3
     max_shouts: int = 2
     max_lost_percent: int = 50
     min_words: int = 20
@@ -63,18 +98,25 @@ def _length_without(text: Column, pattern: str) -> Column:
     return F.char_length(F.regexp_replace(text, pattern, ""))
 
 
-def _contains_any(text: Column, phrases: tuple[str, ...]) -> Column:
-    return reduce(lambda a, b: a | b, (F.contains(text, F.lit(p)) for p in phrases))
+def _whole(phrases: tuple[str, ...]) -> str:
+    """A pattern for any of the phrases in any case, not as a part of longer words."""
+    return f"(?iu)(?<![\\p{{L}}\\p{{N}}])(?:{'|'.join(phrases)})(?![\\p{{L}}\\p{{N}}])"
+
+
+def _is_menu(line: Column, rules: LineRules) -> Column:
+    entry = _whole(MENU_ENTRIES)
+    mostly = 2 * _length_without(line, entry) < F.char_length(line)
+    return mostly & (F.regexp_count(line, F.lit(entry)) >= rules.min_menu_entries)
 
 
 def _line_fails(line: Column, rules: LineRules) -> Column:
     symbols = _length_without(line, "[^#*$%&|<>]+")
-    unpunctuated = line.rlike("^[^.,;:!?…。]*+$") & (F.size(F.split(line, " ")) > rules.unpunctuated_words)
+    too_long = F.size(F.split(line, " ")) > rules.unpunctuated_words
     return (
-        unpunctuated
+        (line.rlike("^[^.,;:!?…。]*+$") & (too_long | _is_menu(line, rules)))
         | line.rlike(f"(?:[!?]{{2}}[^!?]*+){{{rules.max_shouts + 1}}}")
         | (symbols > rules.max_symbol_share * F.char_length(line))
-        | _contains_any(line, BOILERPLATE)
+        | line.rlike(_whole(BOILERPLATE))
     )
 
 

@@ -64,6 +64,39 @@ def test_cleaning_removes_bad_lines_and_keeps_clean_documents(spark):
     assert kept == {1: clean, 2: clean}
 
 
+def cleaned_lines(spark, lines):
+    """The lines that stay when each is a text of its own."""
+    judged = judge_documents(spark.createDataFrame([(line,) for line in lines], "text string"))
+    return [r.cleaned for r in judged.select("cleaned").collect() if r.cleaned]
+
+
+def test_boilerplate_and_menus_fail_in_any_case_and_language(spark):
+    lines = [
+        "Privacy Policy", "Terms of Use", "ALL RIGHTS RESERVED.", "Click Here", "Enable Javascript.",
+        "Licensed under CC BY-NC 4.0.", "Alle Rechte vorbehalten.", "TOUS DROITS RÉSERVÉS.", "Política de Privacidad",
+        "Home About Contact Login", "Startseite Über uns Kontakt Impressum", "Accueil Boutique Panier Connexion",
+        "Inicio Productos Noticias Contacto",
+    ]
+    assert cleaned_lines(spark, lines) == []
+
+
+def test_headings_and_prose_are_no_boilerplate(spark):
+    lines = [
+        "The Road Home", "About the Author", "News from the Front", "A Short History of Public Services in Wales",
+        "The rookie met a bookie at the races.", "Über uns lag der Himmel", "Sie suchte lange nach Hilfe und fand keine.",
+        "Le compte de Monte-Cristo", "Il cherche de l'aide, puis rentre chez lui.", "Inicio de la guerra civil",
+        "Nadie sabía nada de la cuenta, ni de las noticias.",
+    ]
+    assert cleaned_lines(spark, lines) == lines
+
+
+def test_line_rules_reject_no_document_labelled_good(spark, small_dir):
+    docs, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
+    good = judge_documents(docs.join(labels.where("quality = 1"), "doc_id", "left_semi"))
+    verdicts = good.select("kept", "base_failed").collect()
+    assert verdicts and all(r.kept or r.base_failed for r in verdicts)
+
+
 def test_mix_meets_every_target_and_repeats_no_document_too_often(docs):
     plan = plan_curriculum(docs).select("doc.source", "size", "source_size", "target", "taken").collect()
     assert len(plan) == len(TEXTS)
