@@ -16,6 +16,8 @@ from tabforge.operators.modeling import fit_forest, prepare_training
 from tabforge.session import scratch_path
 from tabforge.sources.tables import read_table, table_path
 from tabforge.streaming.manifest import (
+    EVENT_TIME,
+    append_new_to_parquet,
     append_to_parquet,
     clean_feed,
     learn_feed_fills,
@@ -65,8 +67,8 @@ def stream_score_manifest(
     model = fit_forest(prepare_training(labelled, recipe.ID), passenger_spec(derived))
     feed = recipe.derive(clean(_feed(spark, data_dir)))
     out, ck = _paths(spark, "feed-scores", output_path, checkpoint_path)
-    append_to_parquet(score_feed(feed, model), out, ck).awaitTermination()
-    return spark.read.parquet(out)
+    append_new_to_parquet(score_feed(feed, model), out, ck).awaitTermination()
+    return spark.read.parquet(out).select(recipe.ID, EVENT_TIME, recipe.LABEL)
 
 
 def stream_null_profile_daily(

@@ -7,9 +7,9 @@ checkpoint folder, so a stopped job resumes without losing or repeating
 rows.
 
 * :func:`clean_feed` - cleaned and derived records, appended to Parquet.
-* :func:`score_feed` - one prediction per passenger; repeated deliveries
-  are dropped with state bounded by an event-time watermark that is far
-  longer than the feed's lateness, so late records still count.
+* :func:`score_feed` with :func:`append_new_to_parquet` - one prediction per
+  passenger; repeated deliveries are found in what is already written, so
+  records count however late they arrive.
 * :func:`null_profile_by_day` - running NULL counts per boarding day and
   column, a small complete-mode aggregate rewritten on every batch.
 """
@@ -29,6 +29,7 @@ from tabforge.operators.modeling import FittedForest
 from tabforge.plans import recipe
 
 EVENT_TIME = "boarded_at"
+DAY = "boarded_day"
 FILL_COLUMNS = ("age", "fare", "sibsp", "parch", "sex", "embarked")
 PROFILED_COLUMNS = ("pclass", "name", "sex", "age", "sibsp", "parch", "ticket", "fare", "cabin", "embarked")
 CLEAN_OUTPUT = (
@@ -64,17 +65,9 @@ def clean_feed(feed: DataFrame, fills: MixedImputerModel) -> DataFrame:
     return derived.select(*[F.col(q(c)) for c in CLEAN_OUTPUT])
 
 
-def score_feed(feed_clean: DataFrame, model: FittedForest, lateness: str = "30 days") -> DataFrame:
-    """One prediction per passenger: ``(passenger_id, boarded_at, survived)``.
-
-    Repeated deliveries of a record share passenger id and event time and
-    are dropped; dedup state expires once the watermark passes the event
-    time plus ``lateness``.
-    """
-    # Watermarks need a zoned timestamp; the feed's event time carries no zone.
-    timed = feed_clean.withColumn("_event_ts", F.col(EVENT_TIME).cast("timestamp"))
-    unique = timed.withWatermark("_event_ts", lateness).dropDuplicates([recipe.ID, "_event_ts"])
-    return model.predict(unique, keep=[recipe.ID, EVENT_TIME], out_col=recipe.LABEL)
+def score_feed(feed_clean: DataFrame, model: FittedForest) -> DataFrame:
+    """A prediction for every delivery: ``(passenger_id, boarded_at, survived)``."""
+    return model.predict(feed_clean, keep=[recipe.ID, EVENT_TIME], out_col=recipe.LABEL)
 
 
 def null_profile_by_day(feed: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
@@ -99,6 +92,33 @@ def append_to_parquet(stream: DataFrame, output_path: str, checkpoint_path: str,
     return writer.start(output_path)
 
 
+def append_new_to_parquet(
+    stream: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append one row per passenger and event time to Parquet files, by boarding day.
+
+    Each batch leaves out what its boarding days already hold.  That also makes a
+    batch that is replayed after a crash add only the rows still missing.
+    """
+    key = [recipe.ID, EVENT_TIME]
+    day = F.to_date(F.col(EVENT_TIME)).alias(DAY)
+    nothing = stream.sparkSession.createDataFrame([], stream.select("*", day).schema)
+    nothing.write.mode("append").partitionBy(DAY).parquet(output_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        days = [r[0] for r in batch.select(day).distinct().collect()]
+        same_days = F.col(DAY).isNull() | F.col(DAY).isin([d for d in days if d is not None])
+        written = batch.sparkSession.read.schema(nothing.schema).parquet(output_path).where(same_days)
+        written = written.select(*(F.col(c).alias(f"written_{c}") for c in key))
+        repeated = [F.col(c).eqNullSafe(F.col(f"written_{c}")) for c in key]
+        new = batch.dropDuplicates(key).join(written, repeated, "left_anti").select("*", day)
+        new.write.mode("append").partitionBy(DAY).parquet(output_path)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
 def rewrite_table_each_batch(
     stream: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tabforge.operators.modeling import ForestSpec, fit_forest, prepare_training
 from tabforge.plans import recipe
 from tabforge.streaming.manifest import (
+    append_new_to_parquet,
     append_to_parquet,
     clean_feed,
     learn_feed_fills,
@@ -109,11 +110,20 @@ def test_score_feed_gives_one_row_per_passenger(spark, tmp_path):
     schema = spark.createDataFrame([], FEED_SCHEMA).schema
     stream = clean_feed(read_feed(spark, str(src), schema, "*.parquet", max_files_per_trigger=1), fills)
     out = str(tmp_path / "scores")
-    append_to_parquet(score_feed(stream, model), out, str(tmp_path / "ck")).awaitTermination()
+    append_new_to_parquet(score_feed(stream, model), out, str(tmp_path / "ck")).awaitTermination()
     got = spark.read.parquet(out)
     assert got.count() == 10 and got.select("passenger_id").distinct().count() == 10
     assert got.where(F.col("survived").isNull()).count() == 0
 
+    # Made-up deliveries: one dated far ahead, then records older than all before, with repeats.
+    ahead = [(200, 5000, datetime.datetime(2031, 1, 1)) + rows[0][3:]]
+    late = [(300 + r[0], 2000 + r[0], datetime.datetime(2025, 1, 1)) + r[3:] for r in rows]
+    for name, delivered in (("c", ahead), ("d", late + rows[:3]), ("e", late)):
+        _drop_file(spark, delivered, src, name)
+        append_new_to_parquet(score_feed(stream, model), out, str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == 21 and got.select("passenger_id").distinct().count() == 21
+
 
 def test_feed_may_be_a_folder_of_files(spark, small_dir, tmp_path):
     from tabforge.sources.tables import read_table
