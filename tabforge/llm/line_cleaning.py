@@ -68,6 +68,8 @@ MENU_ENTRIES = (
     "(?:mi )?cuenta|productos|servicios|noticias|tienda|aviso legal|privacidad",
 )
 
+SENTENCE_START = "(?<=[.!?…][\"'”»)]?[ \\t])|(?<=[。！？])"
+
 WINDOW = 8
 
 
@@ -81,6 +83,9 @@ class LineRules:
     min_menu_entries: a line without punctuation that is mostly menu entries, and
     has this many, is a menu.
     max_shouts: doubled exclamation or question marks allowed in a line.
+    flaw_chars: a listed phrase or a doubled mark speaks for this many characters.
+    Longer lines fail only with more of them, and lose just the sentences that
+    hold a phrase.
     max_lost_percent: a document may lose this share of its word characters.
     min_words, max_repeat_percent: limits for the whole document.
     """
@@ -89,6 +94,7 @@ class LineRules:
     unpunctuated_words: int = 40
     min_menu_entries: int = 3
     max_shouts: int = 2
+    flaw_chars: int = 200
     max_lost_percent: int = 50
     min_words: int = 20
     max_repeat_percent: int = 30
@@ -109,14 +115,32 @@ def _is_menu(line: Column, rules: LineRules) -> Column:
     return mostly & (F.regexp_count(line, F.lit(entry)) >= rules.min_menu_entries)
 
 
+def _is_full_of(text: Column, flaw: str, rules: LineRules) -> Column:
+    return rules.flaw_chars * F.regexp_count(text, F.lit(flaw)) >= F.greatest(F.char_length(text), F.lit(1))
+
+
 def _line_fails(line: Column, rules: LineRules) -> Column:
     symbols = _length_without(line, "[^#*$%&|<>]+")
     too_long = F.size(F.split(line, " ")) > rules.unpunctuated_words
     return (
         (line.rlike("^[^.,;:!?…。]*+$") & (too_long | _is_menu(line, rules)))
-        | line.rlike(f"(?:[!?]{{2}}[^!?]*+){{{rules.max_shouts + 1}}}")
+        | (line.rlike(f"(?:[!?]{{2}}[^!?]*+){{{rules.max_shouts + 1}}}") & _is_full_of(line, "[!?]{2}", rules))
         | (symbols > rules.max_symbol_share * F.char_length(line))
-        | line.rlike(_whole(BOILERPLATE))
+    )
+
+
+def _judge_line(line: Column, rules: LineRules) -> Column:
+    """The line's parts, each with whether it fails: the whole line, or its sentences where it is long."""
+    phrase = _whole(BOILERPLATE)
+
+    def part(text: Column, fails: Column) -> Column:
+        return F.struct(text.alias("text"), fails.alias("fails"))
+
+    sentences = F.when(F.char_length(line) > rules.flaw_chars, F.split(line, SENTENCE_START)).otherwise(F.array(line))
+    return (
+        F.when(_line_fails(line, rules), F.array(part(line, F.lit(True))))
+        .when(~line.rlike(phrase), F.array(part(line, F.lit(False))))
+        .otherwise(F.transform(sentences, lambda s: part(s, _is_full_of(s, phrase, rules))))
     )
 
 
@@ -140,7 +164,7 @@ def judge_documents(docs: DataFrame, text: str = "text", rules: LineRules = Line
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
     word that equal an earlier line), ``n_repeat_words`` (words in windows of
     eight words that occur twice or more), ``base_failed``, ``cleaned`` (the
-    text without its failed lines), ``lost_chars`` (word characters lost with
+    text without its failed lines and sentences), ``lost_chars`` (word characters lost with
     them) and ``kept``.  A NULL or empty text has no words and is not kept.
     """
     source = F.coalesce(F.col("doc")[text], F.lit(""))
@@ -164,7 +188,7 @@ def judge_documents(docs: DataFrame, text: str = "text", rules: LineRules = Line
             1,
             F.greatest(F.size("words") - 3, F.lit(0)),
         ).alias("windows"),
-        F.transform("lines", lambda line: F.struct(line.alias("line"), _line_fails(line, rules).alias("fails"))).alias("lines"),
+        F.transform("lines", lambda line: _judge_line(line, rules)).alias("lines"),
         F.filter("lines", lambda line: line.rlike("[^ \\t-\\r]")).alias("worded"),
     )
     # A text that repeats eight words repeats four; few clean texts do, and only those go on.
@@ -198,8 +222,11 @@ def judge_documents(docs: DataFrame, text: str = "text", rules: LineRules = Line
         F.lit(0).cast("long"),
         lambda total, n: total + n,
     )
-    failed_lines = F.transform(F.filter("lines", lambda x: x["fails"]), lambda x: x["line"])
-    passed_lines = F.transform(F.filter("lines", lambda x: ~x["fails"]), lambda x: x["line"])
+    failed_parts = F.transform(F.filter(F.flatten("lines"), lambda x: x["fails"]), lambda x: x["text"])
+    passed_lines = F.transform(
+        F.filter("lines", lambda parts: F.exists(parts, lambda x: ~x["fails"])),
+        lambda parts: F.array_join(F.transform(F.filter(parts, lambda x: ~x["fails"]), lambda x: x["text"]), ""),
+    )
     measured = repeated.select(
         "doc",
         "n_words",
@@ -208,7 +235,7 @@ def judge_documents(docs: DataFrame, text: str = "text", rules: LineRules = Line
         (F.size("worded") - F.size(F.array_distinct("worded"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         F.array_join(passed_lines, "\n").alias("cleaned"),
-        _length_without(F.array_join(failed_lines, " "), "[ \\t-\\r]+").cast("long").alias("lost_chars"),
+        _length_without(F.array_join(failed_parts, " "), "[ \\t-\\r]+").cast("long").alias("lost_chars"),
     )
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

@@ -80,6 +80,14 @@ def test_boilerplate_and_menus_fail_in_any_case_and_language(spark):
     assert cleaned_lines(spark, lines) == []
 
 
+def test_a_long_line_loses_only_its_bad_sentences(spark):
+    story = " ".join(f"On day {i} the crew met word{i} at the harbour, and left again." for i in range(60))
+    shouts = "What?! " + story + " Never!! Who?!"
+    advert = "Buy it now!! Best price!! " * 20
+    found = cleaned_lines(spark, [story + " We use cookies on this site. " + story, shouts, advert])
+    assert found == [story + " " + story, shouts]
+
+
 def test_headings_and_prose_are_no_boilerplate(spark):
     lines = [
         "The Road Home", "About the Author", "News from the Front", "A Short History of Public Services in Wales",
