@@ -20,6 +20,8 @@ from tabforge.sources.tables import read_table
 
 BLANK, CAPITAL, SYMBOL, CONTINUES = 1, 2, 4, 8  # classes of bytes
 
+TEXT_BYTES = 1 << 20  # of text measured at a time
+
 FILTERS = "ABCDE"
 MIN_WORDS = 100
 MIN_DISTINCT_PERCENT = 80
@@ -76,11 +78,14 @@ def _measured(docs: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").cast(pa.large_binary())
-            sizes = pa.compute.binary_length(texts).to_numpy(zero_copy_only=False)
-            found = measure_texts(b"".join(texts.to_pylist()), np.cumsum(sizes, dtype=np.int64))
-            columns = [batch.column(f.name) for f in others] + [pa.array(found[m], pa.int64()) for m in measures]
-            yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in others] + measures)
+            sizes = pa.compute.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64)
+            chunk = np.cumsum(sizes) // TEXT_BYTES
+            for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(chunk)) + 1):
+                some = batch.slice(rows[0], len(rows)) if len(rows) else batch
+                texts = some.column("text").cast(pa.binary()).to_pylist()
+                found = measure_texts(b"".join(texts), np.cumsum(sizes[rows]))
+                columns = [some.column(f.name) for f in others] + [pa.array(found[m], pa.int64()) for m in measures]
+                yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in others] + measures)
 
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in others)
     return docs.mapInArrow(measure, f"{kept}, " + ", ".join(f"{m} long" for m in measures))

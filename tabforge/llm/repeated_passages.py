@@ -36,6 +36,7 @@ GRAM = 24
 COMMON_RUNS = 1000  # a key with more runs is common
 LONGEST_RUN = 4096  # windows in a piece
 SORTED_BYTES = 2_000_000  # of pieces under one suffix array, unless one key has more
+SLICE_BYTES = 1 << 20  # of text hashed at a time
 LANES = 4096
 PIECE_SCHEMA = "part long, key long, id long, shard long, row long, starts array<long>, size long, piece binary"
 
@@ -106,29 +107,54 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, longest: int = WINDOW)
     return shared[order]
 
 
-def window_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one key, over texts that lie end to end: first and last window, and key."""
-    none = np.empty(0, np.int64)
-    if len(data) < WINDOW:
-        return none, none, none.astype(np.uint64)
-    eight = _eight_bytes(data, "<")
-    grams = join_hashes(join_hashes(eight[: -GRAM + 8], eight[8 : -GRAM + 16 or None]), eight[16:])
-    grams = grams[: len(data) - GRAM + 1]
-    least, width, wanted = grams, 1, WINDOW - GRAM + 1
+def window_keys(data: np.ndarray) -> np.ndarray:
+    """The key of every window: the smallest hash of its 24-byte strings."""
+    eight = _eight_bytes(data, "<")[: len(data) - 7]
+    least = join_hashes(join_hashes(eight[:-16], eight[8:-8]), eight[16:])
+    width, wanted = 1, WINDOW - GRAM + 1
     while width < wanted:
         step = min(width, wanted - width)
         least, width = np.minimum(least[:-step], least[step:]), width + step
-    inside = np.zeros(len(data) + 1, np.int32)
+    return least
+
+
+def window_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring windows with one key, over texts that lie end to end: first and last window, and key."""
     starts = np.append(0, ends[:-1])
     long_enough = ends - starts >= WINDOW
-    np.add.at(inside, starts[long_enough], 1)
-    np.add.at(inside, ends[long_enough] - WINDOW + 1, -1)
-    inside = np.cumsum(inside[: len(least)]) > 0
-    place = np.arange(len(least))
-    new = np.append(True, (least[1:] != least[:-1]) | ~inside[:-1]) | (place % LONGEST_RUN == 0)
-    first = np.flatnonzero(inside & new)
-    last = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True))
-    return first, last, least[first]
+    inside = _covered(len(data), starts[long_enough], ends[long_enough] - WINDOW + 1)
+    found = []
+    for at in range(0, max(1, len(data) - WINDOW + 1), SLICE_BYTES):
+        within = inside[at : at + SLICE_BYTES]
+        if not within.any():
+            continue
+        keys = window_keys(data[at : at + len(within) + WINDOW - 1])
+        within = within[: len(keys)]
+        breaks = np.append(True, (keys[1:] != keys[:-1]) | (within[1:] != within[:-1]))
+        breaks[::LONGEST_RUN] = True
+        first = np.flatnonzero(breaks)
+        last = np.append(first[1:], len(keys)) - 1
+        used = within[first]
+        found.append((at + first[used], at + last[used], keys[first[used]]))
+    none = np.empty(0, np.int64)
+    return tuple(np.concatenate(x) for x in zip((none, none, none.astype(np.uint64)), *found))
+
+
+def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of ``size`` places lie in a stretch."""
+    change = np.zeros(size + 1, np.int32)
+    np.add.at(change, starts, 1)
+    np.add.at(change, ends, -1)
+    return np.cumsum(change[:size], dtype=np.int32) > 0
+
+
+def _stretches(flags: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place and end of every run of True; a run ends where a text starts."""
+    fresh = np.zeros(len(flags) + 1, bool)
+    fresh[starts] = True
+    first = flags & (fresh[:-1] | ~np.append(False, flags[:-1]))
+    last = flags & (fresh[1:] | ~np.append(flags[1:], False))
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
 def _joined(shard: pd.DataFrame) -> tuple[pd.DataFrame, bytes, np.ndarray]:
@@ -162,8 +188,8 @@ def _merge_keys(part: pd.DataFrame) -> pd.DataFrame:
 def _shard_pieces(n_parts: int):
     """The pieces of a shard whose keys occur elsewhere.
 
-    Of equal pieces only those of the smallest id are compared with other shards;
-    documents with larger ids lose theirs in any case, and ``piece`` is NULL.
+    Of equal pieces only those of the smallest id are compared with other shards.
+    Documents with larger ids lose theirs in any case; those stretches have no ``piece``.
     """
 
     def cut(answers: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
@@ -172,23 +198,31 @@ def _shard_pieces(n_parts: int):
         by_key = np.argsort(keys, kind="stable")
         spread = np.empty(len(keys), np.uint8)
         spread[by_key] = np.frombuffer(b"".join(answers.sort_values("part")["spread"]), np.uint8)
-        alone = [(int(a), int(b) + WINDOW, int(k)) for a, b, k in zip(*(x[spread == 1] for x in (first, last, keys)))]
+        pieces = [(a, b + WINDOW, k) for a, b, k in zip(*(x[spread == 1].tolist() for x in (first, last, keys)))]
         for a, b in zip(first[spread == 2].tolist(), last[spread == 2].tolist()):
-            alone += [(p, p + WINDOW, None) for p in range(a, b + 1)]
-        holder = np.searchsorted(ends, [a for a, _, _ in alone], side="right").tolist()
-        ids, starts = rows["id"].tolist(), np.append(0, ends).tolist()
-        held: dict[tuple, dict[int, list[int]]] = {}
-        for (a, b, key), row in zip(alone, holder):
-            held.setdefault((key, data[a:b]), {}).setdefault(row, []).append(a - starts[row])
+            pieces += [(p, p + WINDOW, None) for p in range(a, b + 1)]
+        ids, starts = rows["id"].to_numpy(np.int64), np.append(0, ends)
+        holder = np.searchsorted(ends, [a for a, _, _ in pieces], side="right")
+        smallest: dict[tuple, int] = {}
+        owner = ids[holder].tolist()
+        for (a, b, key), own in zip(pieces, owner):
+            smallest[key, data[a:b]] = min(own, smallest.get((key, data[a:b]), own))
+        sent: dict[tuple, list[int]] = {}
+        removed = []
+        for (a, b, key), own, row in zip(pieces, owner, holder.tolist()):
+            if own > smallest[key, data[a:b]]:
+                removed.append((a, b))
+            else:
+                sent.setdefault((row, key, data[a:b]), []).append(a - int(starts[row]))
         number, found = shard["shard"].iloc[0] if len(shard) else 0, []
-        for (key, piece), places in held.items():
+        for (row, key, piece), places in sent.items():
             key = int.from_bytes(sha256(piece).digest()[:8], "little") if key is None else key
-            part, smallest = (key >> 32) * n_parts >> 32, min(ids[row] for row in places)
             signed = key - (1 << 64) if key >> 63 else key
-            found += [
-                (part, signed, ids[row], number, row, at, len(piece), piece if ids[row] == smallest else None)
-                for row, at in places.items()
-            ]
+            found.append(((key >> 32) * n_parts >> 32, signed, int(ids[row]), number, row, places, len(piece), piece))
+        gone = _covered(len(data), *np.array(removed, np.int64).reshape(-1, 2).T)
+        for a, b in zip(*(x.tolist() for x in _stretches(gone, starts))):
+            row = int(np.searchsorted(ends, a, side="right"))
+            found.append((number % n_parts, 0, 0, number, row, [a - int(starts[row])], b - a, None))
         return pd.DataFrame(found, columns=["part", "key", "id", "shard", "row", "starts", "size", "piece"])
 
     return cut
@@ -241,23 +275,19 @@ def _cut_texts(removals: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
     """The shard's documents without the removed stretches."""
     rows, data, ends = _joined(shard)
     starts = np.append(0, ends)[: len(ends)]
-    covered = np.zeros(len(data) + 1, np.int32)
     base = starts[removals["row"].to_numpy(np.int64)]
-    np.add.at(covered, base + removals["start"].to_numpy(np.int64), 1)
-    np.add.at(covered, base + removals["end"].to_numpy(np.int64), -1)
-    removed = np.cumsum(covered) > 0
-    opens = removed & ~np.append(False, removed[:-1])
-    opens[starts] = removed[starts]
-    n_removed, n_spans = (np.append(0, np.cumsum(x)) for x in (removed, opens))
-    kept = np.frombuffer(data, np.uint8)[~removed[:-1]].tobytes()
-    before = np.append(0, ends - n_removed[ends]).tolist()
+    removed = _covered(len(data), base + removals["start"].to_numpy(np.int64), base + removals["end"].to_numpy(np.int64))
+    opens, _ = _stretches(removed, starts)
+    n_spans = np.searchsorted(opens, ends) - np.searchsorted(opens, starts)
+    left = np.append(0, np.cumsum(~removed, dtype=np.int64))[np.append(0, ends)]
+    kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
     return pd.DataFrame(
         {
             "doc_id": rows["doc_id"],
             "n_bytes": ends - starts,
-            "n_removed": n_removed[ends] - n_removed[starts],
-            "n_spans": n_spans[ends] - n_spans[starts],
-            "kept": [kept[a:b] for a, b in zip(before, before[1:])],
+            "n_removed": ends - starts - np.diff(left),
+            "n_spans": n_spans,
+            "kept": [kept[a:b] for a, b in zip(left.tolist(), left[1:].tolist())],
         }
     )
 
