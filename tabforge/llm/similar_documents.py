@@ -6,6 +6,10 @@ Set-Similarity Joins", 2006) find all such pairs: sets of similar size that
 overlap enough differ in at most k shingles, so if the shingle domain is cut into
 enough parts, some choice of parts must hold the same shingles in both.  Sets that
 share a signature are brought together and compared exactly.
+
+Parts that hold few shingles say little, and sets without any there would all
+match.  There are therefore more parts than needed, and every set leaves out its
+emptiest ones; so many are spare that two similar sets still share one.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ from tabforge.llm.words import join_hashes, word_hashes
 from tabforge.session import checkpoint_root
 from tabforge.sources.tables import read_table
 
-SUBPARTS, KEPT = 3, 2  # of each part's three subparts, every two make a signature
+SUBPARTS, KEPT = 4, 3  # of each part's four subparts, every three make a signature
+SPARE = 8  # every set may leave out one part in so many
 BLOCK_SETS = 512  # sets of a large candidate group that are compared in one task at a time
 
 
@@ -51,30 +56,39 @@ def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
 
 
 def size_bands(percent: int, up_to: int) -> np.ndarray:
-    """Lower limits of the size bands, each about twice as wide as linked sizes can differ."""
+    """Lower limits of the size bands, each as wide as linked sizes can differ."""
     limits = [1]
     while limits[-1] <= up_to:
-        limits.append(max(limits[-1] + 1, int(limits[-1] * (100 / percent) ** 2)))
+        limits.append(max(limits[-1] + 1, limits[-1] * 100 // percent))
     return np.array(limits)
 
 
 def signatures(shingles: np.ndarray, percent: int, bands: np.ndarray) -> np.ndarray:
-    """PartEnum signatures of a set, for its own size band and the next if a partner may lie there."""
+    """PartEnum signatures of a set, for its own size band and all others where a larger partner may lie.
+
+    Linked sets of a band differ in at most ``differ`` shingles, so at most half as
+    many parts hold more than one of those.  In any other part three of the four
+    subparts are equal.
+    """
     size = len(shingles)
-    own = int(np.searchsorted(bands, size, side="right")) - 1
+    own, after = np.searchsorted(bands, [size, size * 100 // percent], side="right").tolist()
     found = []
-    for band in range(own, own + 1 + (size * 100 >= percent * int(bands[own + 1]))):
+    for band in range(own - 1, after):
         largest = int(bands[band + 1]) - 1
         differ = 2 * largest * (100 - percent) // (100 + percent)
-        parts = -(-(differ + 1) // 2) if differ else 1
+        needed = differ // 2 + 1 if differ else 1
+        spare = -(-needed // SPARE) if differ else 0
+        parts = needed + 2 * spare
         mixed = (shingles ^ (shingles >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93 + 2 * band)
         place = ((mixed >> np.uint64(33)) % np.uint64(parts * SUBPARTS)).astype(np.int64)
         sums = np.zeros(parts * SUBPARTS, np.uint64)
         np.add.at(sums, place, mixed ^ (mixed >> np.uint64(29)))
-        sums = sums.reshape(parts, SUBPARTS)
-        part = np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)
+        held = np.bincount(place, minlength=parts * SUBPARTS).reshape(parts, SUBPARTS)
+        fullest = np.argsort(held.sum(axis=1) - held.max(axis=1), kind="stable")[spare:]
+        sums = sums.reshape(parts, SUBPARTS)[fullest]
+        part = fullest.astype(np.uint64) + np.uint64(band << 32)
         for choice in combinations(range(SUBPARTS), KEPT):
-            made = part * np.uint64(8) + np.uint64(choice[0] * 2 + choice[1])
+            made = part * np.uint64(1 << SUBPARTS) + np.uint64(sum(1 << i for i in choice))
             for i in choice:
                 made = join_hashes(made, sums[:, i])
             found.append(made)
@@ -118,12 +132,7 @@ def _describe(texts: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _signature_rows(docs: DataFrame, rule: Similarity, n_ranges: int) -> DataFrame:
-    """The signatures of all documents, packed by range: ``ids``, how many each has, and the signatures.
-
-    Documents of one batch that share a signature send it once and are tied to
-    each other by one more signature, so large groups of copies shrink before the
-    shuffle.
-    """
+    """The signatures of all documents, packed by range: ``ids``, how many each has, and the signatures."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bands = size_bands(rule.percent, 1 << 20)
@@ -132,17 +141,12 @@ def _signature_rows(docs: DataFrame, rule: Similarity, n_ranges: int) -> DataFra
             for doc, text in zip(batch["id"], batch["text"]):
                 shingles = shingle_set(text, rule.shingle_words)
                 if len(shingles):
-                    if len(shingles) >= bands[-2]:
+                    if 2 * len(shingles) >= bands[-2]:
                         bands = size_bands(rule.percent, 4 * len(shingles))
                     made.append(signatures(shingles, rule.percent, bands))
                     ids.append(np.full(len(made[-1]), doc, np.int64))
             if made:
-                every, owner, first, leader = _by_signature(np.concatenate(made), np.concatenate(ids))
-                tied = np.unique(np.stack([leader[~first], owner[~first]]), axis=1)
-                tied = tied[:, tied[0] != tied[1]]
-                tie = join_hashes(np.uint64(97) + tied[0].astype(np.uint64), tied[0].astype(np.uint64))
-                every = np.concatenate([every[first], tie, tie])
-                owner = np.concatenate([owner[first], tied[0], tied[1]])
+                every, owner = np.concatenate(made), np.concatenate(ids)
                 part = range_of(every, n_ranges)
                 order = np.lexsort((owner, part))
                 every, owner = every[order], owner[order]
@@ -155,20 +159,17 @@ def _signature_rows(docs: DataFrame, rule: Similarity, n_ranges: int) -> DataFra
     return docs.mapInPandas(sign, "part long, ids binary, held binary, signatures binary")
 
 
-def _by_signature(every: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Signatures and owners in order, which of them come first, and each one's smallest owner."""
-    order = np.lexsort((owner, every))
-    every, owner = every[order], owner[order]
-    first = np.append(True, every[1:] != every[:-1])
-    return every, owner, first, owner[np.maximum.accumulate(np.where(first, np.arange(len(every)), 0))]
-
-
 def _sharing(part: pd.DataFrame) -> pd.DataFrame:
-    """Tie every holder of a signature to the smallest one."""
+    """Every holder of a shared signature as a ``node`` in the group of the smallest one."""
     owner = np.repeat(unpack(part["ids"], np.int64), unpack(part["held"], np.int64))
-    _, owner, _, leader = _by_signature(unpack(part["signatures"]), owner)
+    every = unpack(part["signatures"])
+    order = np.lexsort((owner, every))
+    every, owner = every[order], owner[order]
+    first = np.append(True, every[1:] != every[:-1])[: len(every)]
+    leader = owner[np.maximum.accumulate(np.where(first, np.arange(len(every)), 0))]
     tied = np.unique(np.stack([leader, owner])[:, leader != owner], axis=1)
-    return pd.DataFrame({"a": tied[0], "b": tied[1]})
+    leaders = np.unique(tied[0])
+    return pd.DataFrame({"component": np.append(tied[0], leaders), "node": np.append(tied[1], leaders)})
 
 
 def _links_within(rule: Similarity):
@@ -212,7 +213,7 @@ def _links_within(rule: Similarity):
 
 
 def _links_between(docs: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame:
-    """Compare the members of every candidate group (``node``, ``component``).
+    """Compare the members of every candidate group (``node``, ``component``); a node may be in several.
 
     Small groups share tasks.  A large group is cut into blocks, and every two
     blocks meet in a task of their own, so no task holds a whole large group.
@@ -258,7 +259,8 @@ def _grouped(keyed: DataFrame, rule: Similarity) -> DataFrame:
         .select(F.col("class").alias("id"), "text")
     )
     signed = _signature_rows(distinct_texts, rule, ranges_for(texts, "text"))
-    candidates = connected_components(signed.groupBy("part").applyInPandas(_sharing, "a long, b long"))
+    # All holders of a signature lie in the group of the smallest one, so every link is found inside a group.
+    candidates = signed.groupBy("part").applyInPandas(_sharing, "component long, node long").distinct().checkpoint()
     found = connected_components(_links_between(distinct_texts, candidates, rule))
     reached = classes.join(found, F.col("class") == F.col("node"), "left").select(
         *(F.col(c).alias(f"of_{c}") for c in same), "first", F.coalesce("component", "class").alias("group")
