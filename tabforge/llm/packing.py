@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.llm.running_totals import slices_for, with_running_total
-from tabforge.llm.token_ids import ID_BYTES, stretch_tokenizer
+from tabforge.llm.token_ids import ID_BYTES, piece_tokenizer
 from tabforge.session import checkpoint_root
 from tabforge.sources.tables import read_table
 
@@ -76,31 +77,44 @@ def place_lengths(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> Pl
 
 
 def tokenize_pieces(
-    docs: DataFrame, tokenizer_path: str, text: str = "text", key: str = "doc_id", capacity: int = SEQUENCE_TOKENS
+    docs: DataFrame,
+    tokenizer_path: str,
+    text: str = "text",
+    key: str = "doc_id",
+    capacity: int = SEQUENCE_TOKENS,
+    with_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Token ids of all documents, cut into pieces of at most ``capacity``.
 
-    Returns ``doc_id``, ``start`` (ids of the document before the piece),
+    Returns ``doc_id``, the columns named in ``with_columns``, ``start`` (ids of the document before the piece),
     ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit).  A
     document ends with id 1; a NULL or empty text has only that.  Repeated rows
     are separate documents.
     """
     end, cut = np.array([END_ID], "<u4").tobytes(), capacity * ID_BYTES
+    others = [f for f in docs.schema.fields if f.name in with_columns]
+    names = ["doc_id", *(f.name for f in others), "start", "doc_tokens", "ids"]
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = stretch_tokenizer(tokenizer_path)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = piece_tokenizer(tokenizer_path)
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
-                some = batch.iloc[at : at + TEXTS_AT_ONCE]
+                some = batch.slice(at, TEXTS_AT_ONCE)
                 pieces = [
-                    (doc, i // ID_BYTES, len(ids) // ID_BYTES, ids[i : i + cut])
-                    for doc, ids in zip(some["doc_id"], (x + end for x in tokenizer.encode(list(some["text"]))))
+                    (row, i // ID_BYTES, len(ids) // ID_BYTES, ids[i : i + cut])
+                    for row, ids in enumerate(x + end for x in tokenizer.encode(some.column("text").to_pylist()))
                     for i in range(0, len(ids), cut)
                 ]
-                yield pd.DataFrame(pieces, columns=["doc_id", "start", "doc_tokens", "ids"])
+                rows, *made = zip(*pieces)
+                kept = [some.column(c).take(pa.array(rows)) for c in names[:-3]]
+                made = [pa.array(m, t) for m, t in zip(made, (pa.int64(), pa.int64(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays(kept + made, names)
 
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    pieces = texts.mapInPandas(encode, "doc_id long, start long, doc_tokens long, ids binary")
+    texts = docs.select(
+        F.col(key).cast("long").alias("doc_id"), *with_columns, F.coalesce(F.col(text), F.lit("")).alias("text")
+    )
+    kept = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in others)
+    pieces = texts.mapInArrow(encode, f"doc_id long, {kept}start long, doc_tokens long, ids binary")
     return pieces.withColumn("length", (F.octet_length("ids") / ID_BYTES).cast("long"))
 
 
@@ -131,11 +145,46 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     )
 
 
-def packed_sequences(pieces: DataFrame) -> DataFrame:
-    """The training sequences themselves: ``sequence_id`` and its ``ids``, for packed pieces that carry ids."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    joined = F.aggregate(parts, F.lit(b"").cast("binary"), lambda made, part: F.concat(made, part["ids"]))
-    return pieces.groupBy("sequence_id").agg(joined.alias("ids"))
+def _default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def _pack_part(part: pa.Table) -> pa.Table:
+    """The finished sequences of one part of the training order."""
+    lengths = part["length"].to_numpy()
+    by_length = np.argsort(lengths, kind="stable")
+    found, first, counts = np.unique(lengths[by_length], return_index=True, return_counts=True)
+    ranks = np.empty(len(lengths), np.int64)
+    ranks[by_length] = np.arange(len(lengths)) - np.repeat(first, counts)
+    sequence, offset = place_lengths(dict(zip(found.tolist(), counts.tolist()))).find(lengths, ranks)
+    in_place = np.lexsort((offset, sequence))
+    pieces = part.take(pa.array(in_place))
+    starts = np.append(np.flatnonzero(np.diff(sequence[in_place], prepend=-1)), len(in_place)).astype(np.int32)
+    tokens = np.append(0, np.cumsum(lengths[in_place]))[starts].astype(np.int32)
+    ids = np.frombuffer(b"".join(pieces["ids"].to_pylist()), "<i4")
+    number = int(part["part"][0].as_py()) << 24
+    columns = {
+        "sequence_id": pa.array(number + np.arange(len(starts) - 1)),
+        "token_ids": pa.ListArray.from_arrays(pa.array(tokens), pa.array(ids)),
+        "doc_ids": pa.ListArray.from_arrays(pa.array(starts), pieces["doc_id"].combine_chunks()),
+        "piece_tokens": pa.ListArray.from_arrays(pa.array(starts), pieces["length"].combine_chunks()),
+    }
+    return pa.table(columns)
+
+
+def training_sequences(docs: DataFrame, part: Column, tokenizer_path: str | None = None) -> DataFrame:
+    """Finished training sequences that keep a given training order.
+
+    ``part`` numbers the successive parts of the order, from 0; each is packed by
+    itself in one task, so it should hold some thousand documents.  Returns
+    ``sequence_id`` (rising with the parts), ``token_ids``, and for the pieces inside
+    ``doc_ids`` and ``piece_tokens``.  Every document's ids end with id 1; documents
+    longer than a sequence are cut.
+    """
+    pieces = tokenize_pieces(docs.withColumn("part", part), tokenizer_path or _default_tokenizer(), with_columns=["part"])
+    return pieces.groupBy("part").applyInArrow(
+        _pack_part, "sequence_id long, token_ids array<int>, doc_ids array<long>, piece_tokens array<long>"
+    )
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -144,8 +193,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFr
     The tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names,
     unless another is given; every executor must find it under the same path.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    described = tokenize_pieces(docs, path).select(
+    described = tokenize_pieces(docs, tokenizer_path or _default_tokenizer()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
     checkpoint_root(docs.sparkSession)

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,21 +29,21 @@ BLOCK_VECTORS = 2048
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id``, ``label`` and the unit vector's doubles as bytes, for vectors that can link at all."""
+    """``vec_id``, ``label`` and the unit vector's doubles as bytes; ``unit`` is NULL where nothing can link."""
 
-    def scale(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = []
-            for v in batch["embedding"]:
-                x = np.array(v, dtype=float)  # NULL components become NaN
+            for label, v in zip(batch.column("label").to_pylist(), batch.column("embedding")):
+                x = np.array(v.as_py() or [0.0], dtype=float)  # NULL components become NaN
                 largest = np.abs(x).max(initial=0)
-                usable = np.isfinite(x).all() and largest > 0
+                usable = label is not None and np.isfinite(x).all() and largest > 0
                 units.append((x / largest / np.linalg.norm(x / largest)).tobytes() if usable else None)
-            yield batch[["vec_id", "label"]].assign(unit=units)
+            columns = [batch.column("vec_id"), batch.column("label"), pa.array(units, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "label", "unit"])
 
-    usable = vectors.where("label IS NOT NULL AND embedding IS NOT NULL")
-    usable = usable.select("vec_id", F.col("label").cast("string").alias("label"), "embedding")
-    return usable.mapInPandas(scale, "vec_id long, label string, unit binary").where("unit IS NOT NULL")
+    columns = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), "embedding")
+    return columns.mapInArrow(scale, "vec_id long, label string, unit binary")
 
 
 def _cells(units: DataFrame, pivots: pd.DataFrame, reach: float) -> DataFrame:
@@ -69,7 +70,7 @@ def _cells(units: DataFrame, pivots: pd.DataFrame, reach: float) -> DataFrame:
                 copies = own.iloc[rows]
                 yield copies.assign(cell=[f"{size}:{c}" for c in cells], home=cells == home[rows])
 
-    return units.mapInPandas(assign, "vec_id long, label string, unit binary, cell string, home boolean")
+    return units.mapInPandas(assign, "node long, label string, unit binary, cell string, home boolean")
 
 
 def _join_block(min_cosine: float):
@@ -79,7 +80,7 @@ def _join_block(min_cosine: float):
         own, others = block[block["own_side"]], block[~block["own_side"]]
         if own.empty or others.empty:
             return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
-        a, b = own["vec_id"].to_numpy(), others["vec_id"].to_numpy()
+        a, b = own["node"].to_numpy(), others["node"].to_numpy()
         cosine = np.stack([np.frombuffer(u) for u in own["unit"]]) @ np.stack([np.frombuffer(u) for u in others["unit"]]).T
         linked = (cosine >= min_cosine) & (a[:, None] != b)
         n = linked.sum(axis=1)
@@ -107,20 +108,21 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.98) -> DataFrame:
     """Direct links and reachable groups among vectors with equal labels.
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``; other columns are
-    ignored.  Returns one row per ``vec_id`` with ``n_links`` (other vectors at
+    ignored.  Returns one row per input row with ``vec_id``, ``n_links`` (other vectors at
     least ``min_cosine`` similar), ``component_id`` (the smallest ``vec_id``
     reachable by links) and ``kept`` (whether that is the vector itself).  Vectors
     that are NULL, zero or hold NULL or non-finite components, and vectors without
-    a label, link with nothing.
+    a label, link with nothing.  Rows that share an id or have none are vectors of
+    their own; ``component_id`` is NULL where no vector of the group has an id.
 
     At most ``MAX_PIVOTS`` pivots are broadcast.  Cells with more than
     ``BLOCK_VECTORS`` vectors are joined block by block in separate tasks.
     """
     checkpoint_root(vectors.sparkSession)
-    vectors = vectors.select("vec_id", "embedding", "label").dropDuplicates(["vec_id"])
-    units = _unit_vectors(vectors).checkpoint()
+    rows = _unit_vectors(vectors).withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    units = rows.where("unit IS NOT NULL").select("node", "label", "unit")
     one_in = max(CELL_VECTORS, units.count() * 2 // MAX_PIVOTS)
-    lot = F.xxhash64("vec_id")
+    lot = F.xxhash64("node")
     pivots = units.where(F.pmod(lot, F.lit(one_in)) == 0).orderBy(lot).limit(MAX_PIVOTS).toPandas()
     members = _cells(units, pivots, math.sqrt(2 - 2 * min_cosine))
     cells = members.groupBy("label", "cell").agg(
@@ -129,30 +131,30 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.98) -> DataFrame:
     )
     placed = members.join(cells.where("own_blocks > 0"), ["label", "cell"])
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    part = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
+    part = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     sides = [
         placed.where("home").withColumn("i", part("own_blocks")).withColumn("j", every("all_blocks")),
         placed.withColumn("j", part("all_blocks")).withColumn("i", every("own_blocks")),
     ]
-    columns = ["label", "cell", "i", "j", "vec_id", "unit"]
+    columns = ["label", "cell", "i", "j", "node", "unit"]
     blocks = sides[0].select(*columns, F.lit(True).alias("own_side")).unionByName(
         sides[1].select(*columns, F.lit(False).alias("own_side"))
     )
     found = blocks.groupBy("label", "cell", "i", "j").applyInPandas(_join_block(min_cosine), "a long, b long, n long")
     found = found.checkpoint()
     n_links = found.groupBy("a").agg(F.sum("n").alias("n"))
-    groups = connected_components(found.select("a", "b"))
-    component = F.coalesce("component", "vec_id")
-    return (
-        vectors.select("vec_id")
-        .join(n_links, F.col("vec_id") == F.col("a"), "left")
-        .join(groups, F.col("vec_id") == F.col("node"), "left")
-        .select(
-            "vec_id",
-            F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
-            component.alias("component_id"),
-            (F.col("vec_id") == component).alias("kept"),
-        )
+    grouped = (
+        rows.select("node", "vec_id")
+        .join(n_links, F.col("node") == F.col("a"), "left")
+        .join(connected_components(found.select("a", "b")).withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
+    )
+    smallest = grouped.where("component IS NOT NULL").groupBy(F.col("component").alias("of")).agg(F.min("vec_id").alias("least"))
+    component = F.when(F.col("of").isNull(), F.col("vec_id")).otherwise(F.col("least"))
+    return grouped.join(smallest, F.col("component") == F.col("of"), "left").select(
+        "vec_id",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
 
 

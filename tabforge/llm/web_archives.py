@@ -19,10 +19,11 @@ from datetime import datetime, timezone
 from hashlib import sha1
 from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabforge.llm.zip_reader import stored_members
 from tabforge.session import checkpoint_root, scratch_path
@@ -32,10 +33,20 @@ ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 PACKAGE_BYTES = 32_000_000
 READ_BYTES = 4_000_000
 
-RECORD_SCHEMA = (
-    "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string,"
-    " payload binary"
+ROWS_AT_ONCE = 100
+
+RECORD_FIELDS = pa.schema(
+    {
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "record_type": pa.string(),
+        "refers_to": pa.int64(),
+        "payload_bytes": pa.int64(),
+        "payload_digest": pa.string(),
+        "payload": pa.binary(),
+    }
 )
+RECORD_SCHEMA = from_arrow_schema(RECORD_FIELDS)
 
 
 def _record(page_id: int | None, url: str | None, html: str, refers_to: int | None, date: str) -> bytes:
@@ -109,8 +120,8 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
 
     checkpoint_root(pages.sparkSession)
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for b in batches for row in b.itertuples(index=False))
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for i in range(0, len(b), ROWS_AT_ONCE) for row in b.slice(i, ROWS_AT_ONCE).to_pylist())
         date, row = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"), next(rows, None)
         target, root = fs.FileSystem.from_uri(folder)
         while row is not None:
@@ -119,15 +130,14 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
             with target.open_output_stream(f"{root}/{name}") as out, zipfile.ZipFile(out, "w") as package:
                 with package.open(ARCHIVE, "w", force_zip64=True) as archive:
                     while row is not None and size < PACKAGE_BYTES:
-                        refers_to = None if pd.isna(row.refers_to) else int(row.refers_to)
-                        page_id = None if pd.isna(row.page_id) else int(row.page_id)
-                        places.append((size, archive.write(_record(page_id, row.url, row.html, refers_to, date))))
+                        places.append((size, archive.write(_record(**row, date=date))))
                         size += places[-1][1]
                         row = next(rows, None)
                 package.writestr(INDEX, "".join(json.dumps({"offset": o, "length": n}) + "\n" for o, n in places))
-            yield pd.DataFrame({"path": [f"{folder}/{name}"], "records": [len(places)]})
+            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [len(places)]})
 
-    return pages.mapInPandas(write, "path string, records long").checkpoint()
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", "refers_to")
+    return pages.mapInArrow(write, "path string, records long").checkpoint()
 
 
 def _ranges(places: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
@@ -157,16 +167,15 @@ def read_package(file: io.IOBase) -> Iterator[list[dict]]:
 def read_packages(paths: DataFrame) -> DataFrame:
     """The records of all packages listed in the column ``path``."""
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch["path"]:
+            for path in batch.column("path").to_pylist():
                 source, name = fs.FileSystem.from_uri(path)
                 with source.open_input_file(name) as file:
                     for records in read_package(file):
-                        found = pd.DataFrame(records)
-                        yield found.astype({"page_id": "Int64", "refers_to": "Int64"})
+                        yield pa.RecordBatch.from_pylist(records, RECORD_FIELDS)
 
-    return paths.select("path").mapInPandas(read, RECORD_SCHEMA)
+    return paths.select("path").mapInArrow(read, RECORD_SCHEMA)
 
 
 def archived_page_records(spark: SparkSession, data_dir: str) -> DataFrame:

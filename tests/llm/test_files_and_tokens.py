@@ -42,6 +42,25 @@ def test_members_are_found_in_plain_and_zip64_directories(monkeypatch, limit):
     assert found == {"a": b"first member", "b/c": b"second"}
 
 
+def test_page_ids_survive_unchanged(spark):
+    big = 2**60 + 3
+    pages = [(None, "n", "same"), (big, "a", "same"), (big - 1, "b", "same"), (7, "c", "other"), (7, "d", "other")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    records = read_packages(write_packages(mark_revisits(frame), scratch_path(spark, "archives"))).collect()
+    found = sorted((str(r.page_id), r.url, r.refers_to) for r in records)
+    assert found == sorted([("None", "n", None), (str(big), "a", None), (str(big - 1), "b", big), ("7", "c", None), ("7", "d", None)])
+    empty = mark_revisits(spark.createDataFrame([], frame.schema))
+    assert read_packages(write_packages(empty, scratch_path(spark, "archives"))).count() == 0
+
+
+def test_document_ids_survive_packing(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = [(None, "no id"), (2**60 + 3, "big"), (5, "five"), (5, "five")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(str(r.doc_id) for r in pack_documents(frame, path).collect()) == sorted(str(d) for d, _ in docs)
+    assert pack_documents(spark.createDataFrame([], frame.schema), path).count() == 0
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     # Invented texts; one quotes the tokenizer's own special token.

@@ -87,3 +87,14 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     group = components(range(305), linked)
     assert len(linked) > 500
     assert found == {i: (sum(a == i for a, _ in linked), group[i]) for i in range(305)}
+
+
+def test_vectors_without_an_id_or_with_a_shared_one(spark):
+    big, near = 2**60 + 1, [1.0, 0.001]
+    rows = [(None, [1.0, 0.0], 1), (None, [0.0, 1.0], 1), (big, near, 1), (big + 1, [0.0, -1.0], 1), (7, [-1.0, 0.0], 1), (7, near, 1)]
+    schema = "vec_id long, embedding array<double>, label int"
+    found = similar_vectors.linked_vectors(spark.createDataFrame(rows, schema)).collect()
+    expected = [(None, 2, 7, False), (None, 0, None, True), (big, 2, 7, False), (big + 1, 0, big + 1, True), (7, 0, 7, True), (7, 2, 7, True)]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+    assert similar_vectors.linked_vectors(spark.createDataFrame([], schema)).count() == 0
+    assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
