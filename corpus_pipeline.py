@@ -7,16 +7,21 @@ Parquet and read again as the next stage's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabforge.llm.curriculum import mix_documents
 from tabforge.llm.line_cleaning import keep_clean_documents
-from tabforge.llm.packing import pack_documents
+from tabforge.llm.packing import training_sequences
 from tabforge.llm.pairwise_quality import keep_good_documents
 from tabforge.llm.similar_documents import keep_one_of_each_group
 from tabforge.session import scratch_path
 from tabforge.sources.tables import read_table
 
 
+PART_DOCUMENTS = 5_000  # packed together
+MAX_PARTS_PER_FILE = 100_000
+
+
 def classify_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that score below the pass mark of the learned quality model."""
     return keep_good_documents(docs, read_table(spark, data_dir, "labels"))
@@ -38,8 +43,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut and pack the token ids of all documents into training sequences."""
-    return pack_documents(docs)
+    """Cut and pack the token ids of all documents into training sequences, in training order.
+
+    ``docs`` is read from the files of the stage before, which hold the order: by
+    file number, then by row.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    part = file * MAX_PARTS_PER_FILE + F.floor(F.col("_metadata.row_index") / PART_DOCUMENTS)
+    return training_sequences(docs, part)
 
 
 STAGES = [
