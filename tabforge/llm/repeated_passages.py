@@ -135,7 +135,8 @@ def window_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
         first = np.flatnonzero(breaks)
         last = np.append(first[1:], len(keys)) - 1
         used = within[first]
-        found.append((at + first[used], at + last[used], keys[first[used]]))
+        spread = join_hashes(keys[first[used]], np.uint64(11))  # the smallest hashes all lie at the low end
+        found.append((at + first[used], at + last[used], spread))
     none = np.empty(0, np.int64)
     return tuple(np.concatenate(x) for x in zip((none, none, none.astype(np.uint64)), *found))
 
@@ -259,15 +260,23 @@ def _removals(part: pd.DataFrame) -> pd.DataFrame:
         for shard, row, starts, size in zip(known["shard"], known["row"], known["starts"], known["size"])
         for at in starts
     ]
-    compared = part[part["piece"].notna()].sort_values("key", kind="stable")
-    key = compared["key"].to_numpy()
-    volume = np.cumsum(compared["size"].to_numpy()) // SORTED_BYTES
-    of_key = volume[np.searchsorted(key, key)] if len(key) else volume  # a key's pieces stay together
-    for _, own in compared.groupby(of_key):
-        places = list(zip(own["shard"], own["row"], own["starts"]))
-        for piece, a, b in windows_of_smaller_ids(own["piece"].tolist(), own["id"].to_numpy()):
-            shard, row, starts = places[piece]
-            found += [(shard, row, at + a, at + b) for at in starts]
+    compared = part[part["piece"].notna()]
+    smallest = compared.groupby("piece", sort=False)["id"].transform("min")
+    for later in compared[compared["id"] > smallest].itertuples():
+        found += [(later.shard, later.row, at, at + later.size) for at in later.starts]
+    first = compared[compared["id"] == smallest]
+    places: dict[bytes, list] = {}
+    for own in first.itertuples():
+        places.setdefault(own.piece, []).extend((own.shard, own.row, at) for at in own.starts)
+    # Different pieces of one key may still share windows.
+    distinct = first.drop_duplicates("piece")
+    distinct = distinct[distinct.duplicated("key", keep=False)].sort_values("key", kind="stable")
+    key = distinct["key"].to_numpy()
+    volume = np.cumsum(distinct["size"].to_numpy()) // SORTED_BYTES
+    for _, own in distinct.groupby(volume[np.searchsorted(key, key)] if len(key) else volume):  # a key stays together
+        pieces = own["piece"].tolist()
+        for piece, a, b in windows_of_smaller_ids(pieces, own["id"].to_numpy()):
+            found += [(shard, row, at + a, at + b) for shard, row, at in places[pieces[piece]]]
     return pd.DataFrame(found, columns=["shard", "row", "start", "end"])
 
 
