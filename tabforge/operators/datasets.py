@@ -89,25 +89,57 @@ def schema_differences(spark: SparkSession, train: DataFrame, test: DataFrame) -
     return spark.createDataFrame(compare_schemas(train.schema, test.schema), SCHEMA_DIFF_SCHEMA)
 
 
-_WIDTHS = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4, T.FloatType: 5, T.DoubleType: 6}
+_WHOLE_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
+_EXACT_DIGITS = {T.FloatType: 6, T.DoubleType: 15}  # decimal digits that each always keeps
 
 
-def _holds(wide: T.DataType, narrow: T.DataType) -> bool:
-    """Whether every value of ``narrow`` keeps its meaning as ``wide``."""
-    if isinstance(wide, T.StringType) or isinstance(narrow, T.NullType):
-        return True
-    if type(wide) in _WIDTHS and type(narrow) in _WIDTHS:
-        return _WIDTHS[type(wide)] >= _WIDTHS[type(narrow)]
-    return isinstance(wide, T.DoubleType) and isinstance(narrow, T.DecimalType)
+def common_type(a: T.DataType, b: T.DataType) -> T.DataType | None:
+    """The narrowest type that holds every value of both unchanged; None if there is none.
+
+    Whole numbers join floating ones only where those have the digits for them, so
+    a ``bigint`` and a ``double`` have no common type.  Text holds anything.
+    """
+    if a == b or isinstance(b, T.NullType):
+        return a
+    if isinstance(a, T.NullType) or isinstance(b, T.StringType):
+        return b
+    if isinstance(a, T.StringType):
+        return a
+    digits = [_digits(t) for t in (a, b)]
+    floating = [t for t in (a, b) if type(t) in _EXACT_DIGITS]
+    if None in digits:
+        return None
+    if len(floating) == 2:
+        return T.DoubleType()
+    whole, scale = (max(d[i] for d in digits) for i in (0, 1))
+    if floating:
+        other = next(t for t in (a, b) if type(t) not in _EXACT_DIGITS)
+        if isinstance(other, (T.ByteType, T.ShortType)):
+            return floating[0]
+        fits = isinstance(other, T.IntegerType) or sum(_digits(other)) <= _EXACT_DIGITS[T.DoubleType]
+        return T.DoubleType() if fits else None
+    if not any(isinstance(t, T.DecimalType) for t in (a, b)):
+        return a if digits[0] >= digits[1] else b
+    return T.DecimalType(whole + scale, scale) if whole + scale <= 38 else None
+
+
+def _digits(kind: T.DataType) -> tuple[int, int] | None:
+    """Digits before and after the decimal point; None for types that are no numbers."""
+    if isinstance(kind, T.DecimalType):
+        return kind.precision - kind.scale, kind.scale
+    if type(kind) in _WHOLE_DIGITS:
+        return _WHOLE_DIGITS[type(kind)], 0
+    return (0, 0) if type(kind) in _EXACT_DIGITS else None
 
 
 def widen_to(train: DataFrame, test: DataFrame) -> DataFrame:
-    """``train`` with each column widened where only ``test``'s type holds the values of both."""
+    """``train`` with each column in the type that holds the values of both halves."""
     test_types = {f.name: f.dataType for f in test.schema.fields}
+    common = {f.name: common_type(f.dataType, test_types.get(f.name, f.dataType)) for f in train.schema.fields}
     wider = {
-        f.name: F.col(q(f.name)).cast(test_types[f.name])
+        f.name: F.col(q(f.name)).cast(common[f.name])
         for f in train.schema.fields
-        if f.name in test_types and not _holds(f.dataType, test_types[f.name]) and _holds(test_types[f.name], f.dataType)
+        if common[f.name] not in (None, f.dataType)
     }
     return train.withColumns(wider) if wider else train
 
@@ -147,7 +179,7 @@ def align_to(
             continue
         if test_types[f.name] == f.dataType:
             exprs.append(F.col(q(f.name)))
-        elif check_types or not _holds(f.dataType, test_types[f.name]):
+        elif check_types or common_type(f.dataType, test_types[f.name]) != f.dataType:
             raise ValueError(
                 f"column {f.name!r} is {f.dataType.simpleString()} in train "
                 f"but {test_types[f.name].simpleString()} in test"
@@ -167,7 +199,8 @@ def union_train_test(
 ) -> DataFrame:
     """Stack tagged halves (``UNION ALL``, duplicates kept) after aligning test.
 
-    Where the halves differ in type, both take the wider one.
+    Where the halves differ in type, both take the narrowest one that changes no
+    value; where there is none, such as for ``bigint`` and ``double``, that is an error.
     ``label_fill`` is what an absent test label becomes; ``0`` reproduces the
     classic placeholder, the default NULL keeps unlabelled rows recognisable.
     """
@@ -234,7 +267,3 @@ def drop_rename(df: DataFrame, drop: Iterable[str] = (), rename: dict[str, str]
     if rename:
         out = out.withColumnsRenamed({k: v for k, v in rename.items() if k in out.columns})
     return out
-
-
-def select_existing(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(q(c)) for c in names if c in df.columns])

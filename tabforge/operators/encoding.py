@@ -4,9 +4,10 @@
 ties by ascending value in binary (code point) order, and reserves index
 ``k`` (the number of known categories) for NULL and unseen values, so
 scoring never drops or fails on a row.  One estimator fit covers every
-column: a single two-level frequency aggregate.  Category lists are
-bounded by ``maxCategories`` before anything reaches the driver; applying
-the model is a native map lookup inside codegen.
+column: a single two-level frequency aggregate and a distributed sort.
+Columns with up to ``maxCategories`` values are applied as a native map
+lookup inside codegen; the ranks of larger ones stay in a table and are
+joined by value.
 """
 
 from __future__ import annotations
@@ -21,14 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.operators.datasets import q
+from tabforge.operators.ordering import with_positions
 from tabforge.operators.profile import value_frequencies
+from tabforge.session import scratch_path
 
 
 class _IndexerParams(Params):
     inputCols = Param(Params._dummy(), "inputCols", "category columns", TypeConverters.toListString)
     outputCols = Param(Params._dummy(), "outputCols", "index columns", TypeConverters.toListString)
     maxCategories = Param(
-        Params._dummy(), "maxCategories", "largest category count accepted per column", TypeConverters.toInt
+        Params._dummy(), "maxCategories", "most categories of a column to look up without a join", TypeConverters.toInt
     )
 
     def __init__(self) -> None:
@@ -41,30 +44,18 @@ class _IndexerParams(Params):
         return list(outs) if outs else [f"{c}_index" for c in ins]
 
 
-def category_labels(df: DataFrame, columns: Sequence[str], max_categories: int = 10000) -> dict[str, list[str]]:
-    """Known categories of each column, most frequent first (ties: smallest value).
+def category_ranks(frequencies: DataFrame) -> DataFrame:
+    """``column_name``, ``value`` and 0-based ``rank`` of every category, most frequent first.
 
-    Values are compared as text.  Raises ``ValueError`` naming any column
-    with more than ``max_categories`` distinct non-NULL values, checked with
-    an aggregate before any category list is collected.
+    ``frequencies`` has one row per ``column_name`` and ``value`` with its count
+    ``n``.  Ties go to the smallest value.  The ranks come from a distributed sort,
+    so their number has no limit.
     """
-    if not columns:
-        return {}
-    # Cached plans keep their shuffle partition count, so cap this small
-    # table at the task slots before caching it.
-    slots = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    freq = value_frequencies(df, columns).where(F.col("value").isNotNull()).coalesce(slots).persist()
-    try:
-        sizes = {r["column_name"]: r["k"] for r in freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("k")).collect()}
-        too_many = {c: k for c, k in sizes.items() if k > max_categories}
-        if too_many:
-            raise ValueError(f"too many categories to index (limit {max_categories}): {too_many}")
-        labels: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
-        for r in freq.collect():
-            labels[r["column_name"]].append((r["n"], r["value"]))
-    finally:
-        freq.unpersist()
-    return {c: [v for _, v in sorted(pairs, key=lambda p: (-p[0], p[1]))] for c, pairs in labels.items()}
+    placed = with_positions(frequencies, "column_name", F.desc("n"), "value", name="rank")
+    first = placed.groupBy(F.col("column_name").alias("of")).agg(F.min("rank").alias("first"))
+    return placed.join(F.broadcast(first), F.col("column_name") == F.col("of")).select(
+        "column_name", "value", (F.col("rank") - F.col("first")).alias("rank")
+    )
 
 
 def index_expression(column: Column, labels: Sequence[str]) -> Column:
@@ -86,37 +77,61 @@ class FrequencyIndexer(Estimator, _IndexerParams, DefaultParamsReadable, Default
         self._set(inputCols=list(inputCols), outputCols=list(outputCols), maxCategories=maxCategories)
 
     def _fit(self, dataset: DataFrame) -> "FrequencyIndexerModel":
-        cols = self.getOrDefault(self.inputCols)
-        labels = category_labels(dataset, cols, self.getOrDefault(self.maxCategories))
-        model = FrequencyIndexerModel(labels)
-        model._set(
-            inputCols=list(cols), outputCols=self._outputs(), maxCategories=self.getOrDefault(self.maxCategories)
-        )
+        cols, limit = list(self.getOrDefault(self.inputCols)), self.getOrDefault(self.maxCategories)
+        labels: dict[str, list[str]] = {c: [] for c in cols}
+        large: dict[str, int] = {}
+        path = ""
+        if cols:
+            known = value_frequencies(dataset, cols).where(F.col("value").isNotNull()).select("column_name", "value", "n")
+            known = known.persist()
+            sizes = {r[0]: r[1] for r in known.groupBy("column_name").count().collect()}
+            large = {c: k for c, k in sizes.items() if k > limit}
+            in_table = F.col("column_name").isin(list(large)) if large else F.lit(False)
+            for r in sorted(known.where(~in_table).collect(), key=lambda r: (-r["n"], r["value"])):
+                labels[r["column_name"]].append(r["value"])
+            if large:
+                path = scratch_path(dataset.sparkSession, "category-ranks")
+                category_ranks(known.where(in_table)).write.partitionBy("column_name").parquet(path)
+            known.unpersist()
+        model = FrequencyIndexerModel(labels, large, path)
+        model._set(inputCols=cols, outputCols=self._outputs(), maxCategories=limit)
         return model
 
 
 class FrequencyIndexerModel(Model, _IndexerParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Indexes by a look-up inside the projection, or for columns with very many categories by a join."""
+
     labelsJson = Param(Params._dummy(), "labelsJson", "JSON map column -> ordered labels", TypeConverters.toString)
+    largeJson = Param(Params._dummy(), "largeJson", "JSON map column -> categories in the table", TypeConverters.toString)
+    ranksPath = Param(Params._dummy(), "ranksPath", "table with the ranks of those columns", TypeConverters.toString)
 
-    def __init__(self, labels: dict[str, list[str]] | None = None) -> None:
+    def __init__(self, labels: dict[str, list[str]] | None = None, large: dict[str, int] | None = None, path: str = "") -> None:
         super().__init__()
-        self._setDefault(labelsJson="{}")
+        self._setDefault(labelsJson="{}", largeJson="{}", ranksPath="")
         if labels is not None:
-            self._set(labelsJson=json.dumps(labels))
+            self._set(labelsJson=json.dumps(labels), largeJson=json.dumps(large or {}), ranksPath=path)
 
     def labels(self) -> dict[str, list[str]]:
         return json.loads(self.getOrDefault(self.labelsJson))
 
     def category_count(self, column: str) -> int:
         """Number of known categories ``k``; index ``k`` stands for NULL/unseen."""
-        return len(self.labels()[column])
+        return json.loads(self.getOrDefault(self.largeJson)).get(column) or len(self.labels()[column])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        labels = self.labels()
-        ins = self.getOrDefault(self.inputCols)
-        return dataset.withColumns(
-            {out: index_expression(F.col(q(c)), labels[c]) for c, out in zip(ins, self._outputs())}
-        )
+        labels, large = self.labels(), json.loads(self.getOrDefault(self.largeJson))
+        out = dataset
+        for column, index in zip(self.getOrDefault(self.inputCols), self._outputs()):
+            if column not in large:
+                out = out.withColumn(index, index_expression(F.col(q(column)), labels[column]))
+                continue
+            ranks = dataset.sparkSession.read.parquet(self.getOrDefault(self.ranksPath))
+            ranks = ranks.where(F.col("column_name") == column).select(
+                F.col("value").alias("_known"), F.col("rank").cast("double").alias("_rank")
+            )
+            found = out.join(ranks, F.col(q(column)).cast("string") == F.col("_known"), "left")
+            out = found.withColumn(index, F.coalesce("_rank", F.lit(float(large[column])))).drop("_known", "_rank")
+        return out
 
 
 def one_hot(index: Column, k: int) -> Column:
@@ -166,7 +181,7 @@ def slot_min_max(df: DataFrame, array_col: str, size: int) -> tuple[list[float],
 __all__ = [
     "FrequencyIndexer",
     "FrequencyIndexerModel",
-    "category_labels",
+    "category_ranks",
     "features_array",
     "index_expression",
     "one_hot",

@@ -21,4 +21,17 @@ def write_predictions_csv(
     rows = read_table(spark, data_dir, recipe.TEST_TABLE).select(recipe.ID, "name")
     out = output_path or scratch_path(spark, "predictions-csv")
     write_csv(rows, out, single_file=single_file)
-    return read_csv_schema(spark, out, rows.schema)
+    return read_csv_schema(spark, out, rows.schema, multiline=True)
+
+
+def exchange_documents_csv(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write all documents as CSV, replacing the folder, and load them back unchanged.
+
+    Whole texts survive: line breaks of every kind, quotes, blanks at either end,
+    NULL and empty text.  Files hold at most 20,000 documents, so that many tasks
+    can read them.
+    """
+    rows = read_table(spark, data_dir, "documents")
+    out = output_path or scratch_path(spark, "documents-csv")
+    write_csv(rows, out, max_file_rows=20_000)
+    return read_csv_schema(spark, out, rows.schema, multiline=True)

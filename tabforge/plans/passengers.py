@@ -307,8 +307,8 @@ def derive_passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Role of each derived feature column (schema only)."""
-    derived = derive_passenger_features(spark, data_dir)
+    """Role of each derived feature column, from the tables' schemas alone."""
+    derived = recipe.derive(recipe.stack(*load_halves(spark, data_dir)).drop(*recipe.SPARSE_COLUMNS))
     return profile.column_roles_frame(spark, derived, exclude=[MODEL_LABEL, TAG_COL])
 
 

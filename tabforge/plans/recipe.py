@@ -32,6 +32,8 @@ POSITIVE = 1
 # except the two numeric columns the model relies on.
 SPARSE_THRESHOLD = 0.5
 SPARSE_EXEMPT = ("age", "fare")
+# What the rule drops from passenger records: few exports know the cabin.
+SPARSE_COLUMNS = ("cabin",)
 
 # Columns replaced by derived features.
 DROPPED_AFTER_DERIVE = ("ticket", "name", "surname", "name_split")

@@ -83,3 +83,12 @@ def test_union_and_schema_checks(spark):
     assert diffs == {"id": "same", "y": "train_only", "name": "same"}
     with pytest.raises(ValueError, match="mark"):
         tag_origin(spark.createDataFrame([(1, "x")], "id int, Mark string"), "train")
+
+
+def test_line_breaks_and_blanks_inside_text_survive(spark, tmp_path):
+    texts = ["a\nb", "a\rb", "a\r\nb", "\r\n", " x ", 'q"q', "\\", "a,b", "\t", "", None, '"', "\x00", "ends\r", "#x" * 9000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, t string").repartition(3)
+    write_csv(rows, str(tmp_path / "out"), max_file_rows=2)
+    assert len(list((tmp_path / "out").glob("*.csv"))) >= 8
+    back = read_csv_schema(spark, str(tmp_path / "out"), rows.schema, multiline=True)
+    assert dict(map(tuple, back.collect())) == dict(enumerate(texts))

@@ -23,10 +23,17 @@ def test_unseen_and_null_get_extra_index(spark):
     assert [r[0] for r in model.transform(test).select("v_index").collect()] == [0.0, 3.0, 3.0, 2.0]
 
 
-def test_category_limit_is_checked_before_collecting(spark):
-    df = spark.range(50).select(F.col("id").cast("string").alias("v"))
-    with pytest.raises(ValueError, match="too many categories"):
-        FrequencyIndexer(["v"], ["v_index"], maxCategories=10).fit(df)
+def test_columns_with_very_many_categories_are_ranked_in_a_table(spark):
+    n = 50_000
+    rows = spark.range(n).select(F.col("id").cast("string").alias("v"), F.lit("x").alias("w"))
+    rows = rows.unionAll(rows.where("id % 2 = 0"))
+    model = FrequencyIndexer(["v", "w"], ["v_index", "w_index"]).fit(rows)
+    assert model.category_count("v") == n and model.category_count("w") == 1
+    ranked = sorted(map(str, range(0, n, 2))) + sorted(map(str, range(1, n, 2)))
+    found = {r.v: r.v_index for r in model.transform(rows.distinct()).collect()}
+    assert found == {v: float(i) for i, v in enumerate(ranked)}
+    new = spark.createDataFrame([(None, "x"), ("unseen", None)], "v string, w string")
+    assert sorted((r.v_index, r.w_index) for r in model.transform(new).collect()) == [(n, 0.0), (n, 1.0)]
 
 
 def test_one_hot_drops_last_slot(spark):

@@ -53,3 +53,23 @@ def test_stacking_widens_types_and_refuses_those_without_a_common_form(spark):
     assert sorted(r.age for r in stacked.collect()) == [0.42, 30.0]
     with pytest.raises(ValueError, match="age"):
         union_train_test(train, spark.createDataFrame([(2, True)], "id long, age boolean"), None)
+
+
+def test_stacking_changes_no_value(spark):
+    from decimal import Decimal
+
+    import pytest
+
+    from tabforge.operators.datasets import union_train_test
+
+    def stacked(a, a_type, b, b_type):
+        halves = (spark.createDataFrame([(v,)], f"v {t}") for v, t in ((a, a_type), (b, b_type)))
+        return [r.v for r in union_train_test(*halves, None).orderBy("mark").collect()]  # test comes first
+
+    assert stacked(16777217, "int", 0.5, "float") == [0.5, 16777217.0]
+    assert stacked(0.5, "float", 16777217, "int") == [16777217.0, 0.5]
+    assert stacked(Decimal("1.25"), "decimal(10,2)", Decimal("2.0001"), "decimal(12,4)") == [Decimal("2.0001"), Decimal("1.25")]
+    assert stacked(2**53 + 1, "long", Decimal("0.5"), "decimal(3,1)") == [Decimal("0.5"), Decimal(2**53 + 1)]
+    for a, b in ((2**53 + 1, 0.5), (0.5, 2**53 + 1)):
+        with pytest.raises(ValueError, match="v"):
+            stacked(a, "long" if isinstance(a, int) else "double", b, "long" if isinstance(b, int) else "double")
