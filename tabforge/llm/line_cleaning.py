@@ -26,13 +26,17 @@ BOILERPLATE = (
     "released under the",
     "privacy polic(?:y|ies)",
     "terms (?:of|and) (?:use|services?|conditions)",
-    "cookies?",
-    "javascript",
+    "(?:uses?|accept|allow|enable|store) (?:[a-z]+ )?cookies",
+    "cookie (?:policy|settings|preferences|notice|consent)",
+    "(?:enable|activate|requires?|turn on) javascript",
+    "javascript (?:is|must be|has been) (?:disabled|enabled|required|turned off)",
     "click here",
     "subscribe to",
     "sign up for",
     "lorem ipsum",
     "alle rechte vorbehalten",
+    "(?:verwende[nt]|nutz(?:t|en)|akzeptieren sie) (?:[a-zäöü]+ )?cookies",
+    "javascript (?:aktivieren|ist deaktiviert)",
     "lizenziert unter",
     "veröffentlicht unter der",
     "datenschutz(?:erklärung|richtlinien?|bestimmungen)",
@@ -42,6 +46,8 @@ BOILERPLATE = (
     "newsletter abonnieren",
     "abonnieren sie",
     "tous droits réservés",
+    "(?:utilis(?:e|ons|ent)|accepte[rz]) (?:des |les |nos )?cookies",
+    "activer javascript",
     "sous (?:la )?licence",
     "politique de confidentialité",
     "conditions (?:générales )?d['’]utilisation",
@@ -49,6 +55,8 @@ BOILERPLATE = (
     "abonnez-vous",
     "inscrivez-vous",
     "todos los derechos reservados",
+    "(?:usa(?:mos)?|utiliza(?:mos)?|acept[ae]r?) (?:las )?cookies",
+    "activ(?:ar|e) javascript",
     "bajo (?:la |una )?licencia",
     "política de privacidad",
     "(?:términos|condiciones) (?:de|del) (?:uso|servicio)",
@@ -68,6 +76,9 @@ MENU_ENTRIES = (
     "(?:mi )?cuenta|productos|servicios|noticias|tienda|aviso legal|privacidad",
 )
 
+# What a sentence holds in any script: Latin, Greek, Arabic, Indic and East Asian marks.
+SENTENCE_MARKS = ".,;:!?…·؟،؛۔।॥。，、！？；："
+
 SENTENCE_START = "(?<=[.!?…][\"'”»)]?[ \\t])|(?<=[。！？])"
 
 WINDOW = 8
@@ -79,6 +90,7 @@ class LineRules:
 
     max_symbol_share: symbols among a line's characters; menus such as
     ``Home | News | Contact`` and words with symbol tails exceed it.
+    min_symbols: fewer symbols are ordinary in any line, as in ``It cost $20.``
     unpunctuated_words: a line of more words must hold a punctuation mark.
     min_menu_entries: a line without punctuation that is mostly menu entries, and
     has this many, is a menu.
@@ -91,6 +103,7 @@ class LineRules:
     """
 
     max_symbol_share: float = 0.05
+    min_symbols: int = 2
     unpunctuated_words: int = 40
     min_menu_entries: int = 3
     max_shouts: int = 2
@@ -123,9 +136,9 @@ def _line_fails(line: Column, rules: LineRules) -> Column:
     symbols = _length_without(line, "[^#*$%&|<>]+")
     too_long = F.size(F.split(line, " ")) > rules.unpunctuated_words
     return (
-        (line.rlike("^[^.,;:!?…。]*+$") & (too_long | _is_menu(line, rules)))
+        (line.rlike(f"^[^{SENTENCE_MARKS}]*+$") & (too_long | _is_menu(line, rules)))
         | (line.rlike(f"(?:[!?]{{2}}[^!?]*+){{{rules.max_shouts + 1}}}") & _is_full_of(line, "[!?]{2}", rules))
-        | (symbols > rules.max_symbol_share * F.char_length(line))
+        | ((symbols >= rules.min_symbols) & (symbols > rules.max_symbol_share * F.char_length(line)))
     )
 
 

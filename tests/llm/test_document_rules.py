@@ -98,6 +98,15 @@ def test_headings_and_prose_are_no_boilerplate(spark):
     assert cleaned_lines(spark, lines) == lines
 
 
+def test_ordinary_sentences_of_any_script_stay(spark):
+    hindi, arabic = "यह एक साधारण वाक्य है। " * 12, "هذه جملة عادية، وهي طويلة. " * 12
+    clean = ["Profit rose 5%.", "It cost $20.", "AT&T cut jobs.", "# Introduction", "She likes chocolate chip cookies.",
+             "He teaches JavaScript at school.", hindi.strip(), arabic.strip()]
+    assert cleaned_lines(spark, clean) == clean
+    bad = ["This site uses cookies.", "Please enable JavaScript.", "Home | News | Contact", "Diese Seite verwendet Cookies."]
+    assert cleaned_lines(spark, bad) == []
+
+
 def test_line_rules_reject_no_document_labelled_good(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
     good = judge_documents(docs.join(labels.where("quality = 1"), "doc_id", "left_semi"))
