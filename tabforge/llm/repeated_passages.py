@@ -33,7 +33,7 @@ from tabforge.sources.tables import read_table
 
 WINDOW = 50
 GRAM = 24
-COMMON_RUNS = 1000  # a key with more runs is common
+COMMON_RUNS = 20_000  # a key with more runs is common; so many pieces fit under one suffix array
 LONGEST_RUN = 4096  # windows in a piece
 SORTED_BYTES = 2_000_000  # of pieces under one suffix array, unless one key has more
 SLICE_BYTES = 1 << 20  # of text hashed at a time
