@@ -6,7 +6,7 @@ windows are dealt out by their content: a window's key is the smallest hash of t
 24-byte strings inside it.  Equal windows have equal keys, and neighbouring windows
 mostly share theirs, so a run of windows with one key travels as one short piece.
 
-1. Documents are dealt into shards.  Each sends its sorted keys, and the sorted
+1. Documents are dealt into shards, copies of a text together.  Each sends its sorted keys, and the sorted
    lists of all shards are merged by binary search.  Keys of a single run are done.
 2. The pieces of the other keys meet by key.  A suffix array over them
    (Larsson and Sadakane, "Faster suffix sorting", 2007) with common prefixes
@@ -38,6 +38,7 @@ LONGEST_RUN = 4096  # windows in a piece
 SORTED_BYTES = 2_000_000  # of pieces under one suffix array, unless one key has more
 SLICE_BYTES = 1 << 20  # of text hashed at a time
 LANES = 4096
+MANY_COPIES = 5_000  # copies of one text that share a shard
 PIECE_SCHEMA = "part long, key long, id long, shard long, row long, starts array<long>, size long, piece binary"
 
 
@@ -311,11 +312,19 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
     with the same id and text are treated in one task.
     """
     n = ranges_for(docs, text)
-    texts = docs.select(
-        F.pmod(F.xxhash64(key, text), F.lit(n)).alias("shard"),
-        F.col(key).cast("string").alias("doc_id"),
-        F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)).alias("id"),
-        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
+    digest = F.xxhash64(F.coalesce(text, F.lit("")))
+    # At most one text in MANY_COPIES rows has so many copies, which bounds what is broadcast.
+    copied = docs.groupBy(digest.alias("copied")).agg(F.count("*").alias("copies")).where(F.col("copies") > MANY_COPIES)
+    lot = F.pmod(F.xxhash64("id"), F.coalesce(F.ceil(F.col("copies") / MANY_COPIES), F.lit(1)))
+    texts = (
+        docs.select(
+            F.col(key).cast("string").alias("doc_id"),
+            F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1)).alias("id"),
+            digest.alias("digest"),
+            F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
+        )
+        .join(F.broadcast(copied), F.col("digest") == F.col("copied"), "left")
+        .select(F.pmod(F.xxhash64("digest", lot), F.lit(n)).alias("shard"), "doc_id", "id", "text")
     )
     keys = texts.groupBy("shard").applyInPandas(_shard_keys(n), "shard long, part long, keys binary")
     answers = keys.groupBy("part").applyInPandas(_merge_keys, "shard long, part long, spread binary")

@@ -46,6 +46,7 @@ def cut_by_search(rows):
 def test_removals_equal_a_search_for_every_window(spark, monkeypatch, common):
     monkeypatch.setattr(repeated_passages, "COMMON_RUNS", common)
     monkeypatch.setattr(repeated_passages, "SORTED_BYTES", 3000)
+    monkeypatch.setattr(repeated_passages, "MANY_COPIES", 2)
     monkeypatch.setattr(repeated_passages, "ranges_for", lambda docs, text: 4)
     pick = random.Random(6)
     words = [f"w{i}" for i in range(300)] + ["größe", "日本語", "\x00", "\n"]
