@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.operators.datasets import q
@@ -33,10 +33,13 @@ class _IndexerParams(Params):
     maxCategories = Param(
         Params._dummy(), "maxCategories", "most categories of a column to look up without a join", TypeConverters.toInt
     )
+    nominalUpTo = Param(
+        Params._dummy(), "nominalUpTo", "most index values of a column that trees may split into any two sets", TypeConverters.toInt
+    )
 
     def __init__(self) -> None:
         super().__init__()
-        self._setDefault(inputCols=[], outputCols=[], maxCategories=10000)
+        self._setDefault(inputCols=[], outputCols=[], maxCategories=10000, nominalUpTo=0)
 
     def _outputs(self) -> list[str]:
         outs = self.getOrDefault(self.outputCols)
@@ -68,13 +71,23 @@ def index_expression(column: Column, labels: Sequence[str]) -> Column:
 
 
 class FrequencyIndexer(Estimator, _IndexerParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Index several category columns at once by falling frequency."""
+    """Index several category columns at once by falling frequency.
+
+    Indexes with at most ``nominalUpTo`` different values are marked as nominal, so
+    that tree models split them into any two sets of values.  Others count as numbers.
+    """
 
     def __init__(
-        self, inputCols: Sequence[str] = (), outputCols: Sequence[str] = (), maxCategories: int = 10000
+        self,
+        inputCols: Sequence[str] = (),
+        outputCols: Sequence[str] = (),
+        maxCategories: int = 10000,
+        nominalUpTo: int = 0,
     ) -> None:
         super().__init__()
-        self._set(inputCols=list(inputCols), outputCols=list(outputCols), maxCategories=maxCategories)
+        self._set(
+            inputCols=list(inputCols), outputCols=list(outputCols), maxCategories=maxCategories, nominalUpTo=nominalUpTo
+        )
 
     def _fit(self, dataset: DataFrame) -> "FrequencyIndexerModel":
         cols, limit = list(self.getOrDefault(self.inputCols)), self.getOrDefault(self.maxCategories)
@@ -94,7 +107,9 @@ class FrequencyIndexer(Estimator, _IndexerParams, DefaultParamsReadable, Default
                 category_ranks(known.where(in_table)).write.partitionBy("column_name").parquet(path)
             known.unpersist()
         model = FrequencyIndexerModel(labels, large, path)
-        model._set(inputCols=cols, outputCols=self._outputs(), maxCategories=limit)
+        model._set(
+            inputCols=cols, outputCols=self._outputs(), maxCategories=limit, nominalUpTo=self.getOrDefault(self.nominalUpTo)
+        )
         return model
 
 
@@ -118,6 +133,19 @@ class FrequencyIndexerModel(Model, _IndexerParams, DefaultParamsReadable, Defaul
         """Number of known categories ``k``; index ``k`` stands for NULL/unseen."""
         return json.loads(self.getOrDefault(self.largeJson)).get(column) or len(self.labels()[column])
 
+    def copy_ranks(self, spark: SparkSession, path: str) -> None:
+        """Copy the table of ranks, if there is one, to ``path`` and use it from there."""
+        if self.getOrDefault(self.ranksPath):
+            spark.read.parquet(self.getOrDefault(self.ranksPath)).write.partitionBy("column_name").parquet(path)
+            self._set(ranksPath=path)
+
+    def _marked(self, column: str, index: str) -> Column:
+        """The index, with its number of values if it is nominal."""
+        values = self.category_count(column) + 1
+        if values > self.getOrDefault(self.nominalUpTo):
+            return F.col(q(index))
+        return F.col(q(index)).alias(index, metadata={"ml_attr": {"type": "nominal", "name": index, "num_vals": values}})
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         labels, large = self.labels(), json.loads(self.getOrDefault(self.largeJson))
         out = dataset
@@ -131,7 +159,9 @@ class FrequencyIndexerModel(Model, _IndexerParams, DefaultParamsReadable, Defaul
             )
             found = out.join(ranks, F.col(q(column)).cast("string") == F.col("_known"), "left")
             out = found.withColumn(index, F.coalesce("_rank", F.lit(float(large[column])))).drop("_known", "_rank")
-        return out
+        nominal = self.getOrDefault(self.nominalUpTo) > 0
+        marks = {i: self._marked(c, i) for c, i in zip(self.getOrDefault(self.inputCols), self._outputs()) if nominal}
+        return out.select(*[marks.get(c, F.col(q(c))) for c in out.columns]) if marks else out
 
 
 def one_hot(index: Column, k: int) -> Column:

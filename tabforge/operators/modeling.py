@@ -38,11 +38,12 @@ from pyspark.sql import types as T
 from tabforge.operators.datasets import q
 from tabforge.operators.encoding import FrequencyIndexer
 from tabforge.operators.metrics import exact_auc
-from tabforge.session import checkpoint_root, default_parallelism
+from tabforge.session import checkpoint_root
 
 LABEL_INDEX = "label_index"
 FEATURES = "features"
 SCALED = "scaledFeatures"
+CONCURRENT_FITS = 8  # forests in training at once; each keeps its own working copy of the training rows
 
 
 # ------------------------------------------------------------ label indexing
@@ -145,7 +146,12 @@ class TwoClassLabelModel(Model, _LabelParams, DefaultParamsReadable, DefaultPara
 
 @dataclass
 class ForestSpec:
-    """What to learn: feature columns by role, the label and its positive class."""
+    """What to learn: feature columns by role, the label and its positive class.
+
+    With ``scale`` categories are split in the order of their ranks.  Without it a
+    split may put any of a column's values on either side, provided that the
+    column has fewer categories than the forest has bins.
+    """
 
     categorical: list[str]
     numeric: list[str]
@@ -164,12 +170,16 @@ class ForestSpec:
         return SCALED if self.scale else FEATURES
 
 
-def feature_stages(spec: ForestSpec) -> list:
-    """Indexer, assembler and (optionally) min-max scaler for ``spec``'s columns."""
+def feature_stages(spec: ForestSpec, max_bins: int | None = None) -> list:
+    """Indexer, assembler and (optionally) min-max scaler for ``spec``'s columns.
+
+    ``max_bins`` is the smallest number of bins of the forests that will use them.
+    """
+    nominal = 0 if spec.scale else (max_bins or spec.max_bins)
     idx_cols = [f"{c}_index" for c in spec.categorical]
     stages: list = []
     if spec.categorical:
-        stages.append(FrequencyIndexer(spec.categorical, idx_cols, spec.max_categories))
+        stages.append(FrequencyIndexer(spec.categorical, idx_cols, spec.max_categories, nominal))
     stages.append(VectorAssembler(inputCols=idx_cols + list(spec.numeric), outputCol=FEATURES, handleInvalid="error"))
     if spec.scale:
         stages.append(MinMaxScaler(inputCol=FEATURES, outputCol=SCALED))
@@ -276,7 +286,7 @@ def fit_forest(
     """Fit label indexer, feature stages and one forest on labelled ``train`` rows."""
     lm = label_model or TwoClassLabelIndexer(spec.label, LABEL_INDEX, spec.positive).fit(train)
     labelled = lm.transform(train).where(F.col(LABEL_INDEX).isNotNull())
-    feats = Pipeline(stages=feature_stages(spec)).fit(labelled)
+    feats = Pipeline(stages=feature_stages(spec, max_bins)).fit(labelled)
     prepared = feats.transform(labelled).select(spec.model_input, LABEL_INDEX)
     model = forest(spec, max_bins, max_depth).fit(prepared)
     return FittedForest(lm, feats, model, spec)
@@ -295,14 +305,14 @@ def cross_validate_forest(
     spec: ForestSpec,
     grid: Sequence[tuple[int, int]],
     fold_col: str = "fold",
-    parallelism: int | None = None,
+    parallelism: int = CONCURRENT_FITS,
 ) -> list[dict]:
     """AUC of every ``(max_bins, max_depth)`` candidate on every fold.
 
     ``data`` holds labelled rows with ``fold_col``.  For each fold the label
     indexer, feature stages and forests are fitted on the other folds and
     scored on it.  All (fold, candidate) fits share one pool of
-    ``parallelism`` threads (default: the task slots), fold-major, so slow
+    ``parallelism`` threads, whatever the size of the cluster, fold-major, so slow
     candidates of one fold overlap with the next fold instead of idling the
     cluster.  A fold's feature stages are fitted once, by its first fit, and
     its cached training and validation rows are released as soon as its last
@@ -333,7 +343,7 @@ def cross_validate_forest(
                 train_f = labelled.where(F.col(fold_col) != F.lit(fold))
                 valid_f = labelled.where(F.col(fold_col) == F.lit(fold))
                 lm_f = TwoClassLabelIndexer(spec.label, LABEL_INDEX, spec.positive).fit(train_f)
-                feats = Pipeline(stages=feature_stages(spec)).fit(train_f)
+                feats = Pipeline(stages=feature_stages(spec, min(bins for bins, _ in grid))).fit(train_f)
                 tr = feats.transform(lm_f.transform(train_f)).select(spec.model_input, LABEL_INDEX).persist()
                 va = feats.transform(lm_f.transform(valid_f)).select(spec.model_input, LABEL_INDEX).persist()
                 frames[fold] = (tr, va)
@@ -356,8 +366,7 @@ def cross_validate_forest(
         return {"max_bins": bins, "max_depth": depth, "fold": int(fold), "n_rows": int(fold_rows[fold]), "auc": auc}
 
     tasks = [(fold, cand) for fold in folds for cand in grid]
-    workers = parallelism or default_parallelism(data.sparkSession)
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
         return list(pool.map(run, tasks))
 
 

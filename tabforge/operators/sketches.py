@@ -1,84 +1,41 @@
-"""Heavy hitters of text columns with bounded memory: Misra-Gries summaries.
-
-Each task keeps, per column, at most ``k`` counters (a mergeable Misra-Gries
-summary, Agarwal et al. 2012), updated one Arrow batch at a time with
-vectorised ``value_counts``.  Only the summaries are shuffled: at most
-``k`` rows per column per task, whatever the data size or skew.  Summing
-the summaries gives a count for every candidate that is never above its
-true count and at most ``N / (k + 1)`` below it, ``N`` being the row count.
-
-:func:`heavy_hitters` returns values whose estimated share is at least
-``min_share - error``, which guarantees that every value with true share at
-least ``min_share`` appears and no value below ``min_share - 2 * error``
-does.
-"""
+"""Heavy hitters of text columns with bounded memory, by Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.operators.datasets import q
 
-def _ship_by_value() -> None:
-    """Send this module's task code with the job, so executors need no install."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _mg_reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _summaries(columns: Sequence[str], k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = {c: pd.Series(dtype="int64") for c in columns}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            for c in columns:
-                vc = pdf[c].dropna().value_counts()
-                merged = summary[c].add(vc, fill_value=0).astype("int64")
-                summary[c] = _mg_reduce(merged, k)
-        out = []
-        for c, s in summary.items():
-            out.append(pd.DataFrame({"column_name": [c] * len(s), "value": s.index.astype(str), "n": s.values}))
-            # The task's row count travels as the column's NULL-value row.
-            out.append(pd.DataFrame({"column_name": [c], "value": [None], "n": [rows]}))
-        yield pd.concat(out, ignore_index=True).astype({"n": "int64"})
-
-    return run
-
 
 def heavy_hitters(
     df: DataFrame, columns: Sequence[str], min_share: float = 0.01, max_error: float = 0.001
 ) -> DataFrame:
     """Values whose share of all rows is about ``min_share`` or more, per column.
 
-    ``approx_count`` is within ``max_error * N`` below the true count (never
-    above).  NULLs are never returned.  Output: ``(column_name, value,
-    approx_count)``.
+    ``approx_count`` differs from the true count by at most ``max_error`` of the
+    rows.  So every value with a share of ``min_share`` appears, and none with a share
+    below ``min_share - 2 * max_error``.  NULLs are never returned.  Output:
+    ``(column_name, value, approx_count)``.
     """
-    _ship_by_value()
-    k = max(1, math.ceil(1.0 / max_error) - 1)
-    text = df.select(*[F.col(q(c)).cast("string").alias(c) for c in columns])
-    sketches = text.mapInPandas(_summaries(list(columns), k), "column_name string, value string, n long")
-    merged = sketches.groupBy("column_name", "value").agg(F.sum("n").alias("approx_count"))
-    totals = merged.where(F.col("value").isNull()).select("column_name", F.col("approx_count").alias("_rows"))
-    cands = merged.where(F.col("value").isNotNull())
-    cut = (F.lit(min_share) - F.lit(max_error)) * F.col("_rows")
+    if not 0 < max_error <= min_share / 3:
+        raise ValueError("max_error must be above 0 and at most a third of min_share")
+    # The sketch's error is at most 3.5 / its size; twice as many items keep it well below.
+    tracked = math.ceil(7 / max_error)
+    # A value that is returned has a true share of min_share - 2 * max_error or more; there are no more than this.
+    most = math.ceil(1 / (min_share - 2 * max_error))
+    text = df.select(*[F.col(q(c)).cast("string").alias(f"c{i}") for i, c in enumerate(columns)])
+    found = text.agg(
+        F.count("*").alias("n_rows"),
+        *[F.expr(f"approx_top_k(c{i}, {most}, {tracked}) FILTER (WHERE c{i} IS NOT NULL)").alias(f"t{i}") for i in range(len(columns))],
+    )
+    per_column = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"t{i}").alias("top")) for i, c in enumerate(columns)])
     return (
-        cands.join(F.broadcast(totals), "column_name")
-        .where(F.col("approx_count") >= cut)
-        .select("column_name", "value", F.col("approx_count").cast("bigint"))
+        found.select("n_rows", F.inline(per_column))
+        .select("n_rows", "column_name", F.inline("top"))
+        .where(F.col("count") >= F.lit(min_share - max_error) * F.col("n_rows"))
+        .select("column_name", F.col("item").alias("value"), F.col("count").alias("approx_count"))
     )

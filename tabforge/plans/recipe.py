@@ -7,8 +7,9 @@ Imputation precedes derivation, so the mother flag sees filled ages.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,25 +58,30 @@ def stack(train: DataFrame, test: DataFrame | None, label_fill: object = None) -
     return union_train_test(train, test, LABEL, label_fill)
 
 
-def fit_cleaning(
+def cleaning_model(
     fit_rows: DataFrame,
     exempt: Sequence[str] = SPARSE_EXEMPT,
     keep: Sequence[str] = (TAG_COL,),
     threshold: float = SPARSE_THRESHOLD,
-):
-    """Fit the sparse-column dropper and the imputer on ``fit_rows``.
+) -> PipelineModel:
+    """The sparse-column dropper and the imputer, fitted on ``fit_rows``.
 
     ``keep`` columns are neither dropped nor filled (tag, and where wanted
-    the id and label).  Returns a function applying both to any DataFrame.
+    the id and label).
     """
     dropper = SparseColumnDropper(threshold, list(exempt) + list(keep)).fit(fit_rows)
     kept = dropper.transform(fit_rows)
-    imputer = MixedImputer(exclude=list(keep)).fit(kept)
+    return PipelineModel([dropper, MixedImputer(exclude=list(keep)).fit(kept)])
 
-    def apply(df: DataFrame) -> DataFrame:
-        return imputer.transform(dropper.transform(df))
 
-    return apply
+def fit_cleaning(
+    fit_rows: DataFrame,
+    exempt: Sequence[str] = SPARSE_EXEMPT,
+    keep: Sequence[str] = (TAG_COL,),
+    threshold: float = SPARSE_THRESHOLD,
+) -> Callable[[DataFrame], DataFrame]:
+    """Like :func:`cleaning_model`, as a function that cleans any DataFrame."""
+    return cleaning_model(fit_rows, exempt, keep, threshold).transform
 
 
 def derive(cleaned: DataFrame, name_col: str = "name") -> DataFrame:

@@ -49,8 +49,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one job's output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    """Number of task slots Spark reports; used to size model-training input."""
-    return max(1, int(spark.sparkContext.defaultParallelism))

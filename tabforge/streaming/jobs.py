@@ -7,12 +7,14 @@ checkpoint folder; pass fixed ones to resume a stopped job.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.plans import recipe
 from tabforge.plans.passenger_models import passenger_spec
-from tabforge.operators.modeling import fit_forest, prepare_training
+from tabforge.operators.modeling import FittedForest, fit_forest, prepare_training
+from tabforge.operators.saved_models import load_model, save_model
 from tabforge.session import scratch_path
 from tabforge.sources.tables import read_table, table_path
 from tabforge.streaming.manifest import (
@@ -20,6 +22,7 @@ from tabforge.streaming.manifest import (
     append_new_to_parquet,
     append_to_parquet,
     clean_feed,
+    late_records,
     learn_feed_fills,
     null_profile_by_day,
     read_feed,
@@ -52,25 +55,46 @@ def stream_clean_manifest(
     return spark.read.parquet(out)
 
 
+def _fit_scorer(train: DataFrame) -> tuple[PipelineModel, FittedForest]:
+    cleaning = recipe.cleaning_model(train, keep=(recipe.ID, recipe.LABEL))
+    derived = recipe.derive(cleaning.transform(train))
+    labelled = derived.where(F.col(recipe.MODEL_LABEL).isNotNull())
+    return cleaning, fit_forest(prepare_training(labelled, recipe.ID), passenger_spec(derived))
+
+
 def stream_score_manifest(
     spark: SparkSession, data_dir: str, output_path: str | None = None, checkpoint_path: str | None = None
 ) -> DataFrame:
     """Survival prediction per streamed passenger from a model fitted beforehand.
 
     The model is the untuned forest chain with cleaning learned from the
-    labelled table alone; each record is cleaned with those fixed values.
+    labelled table alone; each record is cleaned with those fixed values.  Both are
+    saved beside the checkpoint, and a job that starts again uses the saved ones,
+    even if the labelled table has changed.
     """
-    train = read_table(spark, data_dir, recipe.TRAIN_TABLE)
-    clean = recipe.fit_cleaning(train, keep=(recipe.ID, recipe.LABEL))
-    derived = recipe.derive(clean(train))
-    labelled = derived.where(F.col(recipe.MODEL_LABEL).isNotNull())
-    model = fit_forest(prepare_training(labelled, recipe.ID), passenger_spec(derived))
-    feed = recipe.derive(clean(_feed(spark, data_dir)))
     out, ck = _paths(spark, "feed-scores", output_path, checkpoint_path)
+    model_folder = f"{ck.rstrip('/')}-model"
+    if load_model(spark, model_folder) is None:
+        save_model(spark, model_folder, *_fit_scorer(read_table(spark, data_dir, recipe.TRAIN_TABLE)))
+    cleaning, model = load_model(spark, model_folder)
+    feed = recipe.derive(cleaning.transform(_feed(spark, data_dir)))
     append_new_to_parquet(score_feed(feed, model), out, ck).awaitTermination()
     return spark.read.parquet(out).select(recipe.ID, EVENT_TIME, recipe.LABEL)
 
 
+def stream_score_manifest_late_report(
+    spark: SparkSession,
+    data_dir: str,
+    limit_seconds: float = 3600,
+    output_path: str | None = None,
+    checkpoint_path: str | None = None,
+) -> DataFrame:
+    """Deliveries that arrived more than ``limit_seconds`` after boarding, with their delay."""
+    out, ck = _paths(spark, "feed-late", output_path, checkpoint_path)
+    append_to_parquet(late_records(_feed(spark, data_dir), limit_seconds), out, ck).awaitTermination()
+    return spark.read.parquet(out)
+
+
 def stream_null_profile_daily(
     spark: SparkSession, data_dir: str, output_path: str | None = None, checkpoint_path: str | None = None
 ) -> DataFrame:

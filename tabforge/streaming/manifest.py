@@ -29,6 +29,7 @@ from tabforge.operators.modeling import FittedForest
 from tabforge.plans import recipe
 
 EVENT_TIME = "boarded_at"
+ARRIVAL_TIME = "received_at"
 DAY = "boarded_day"
 FILL_COLUMNS = ("age", "fare", "sibsp", "parch", "sex", "embarked")
 PROFILED_COLUMNS = ("pclass", "name", "sex", "age", "sibsp", "parch", "ticket", "fare", "cabin", "embarked")
@@ -70,6 +71,17 @@ def score_feed(feed_clean: DataFrame, model: FittedForest) -> DataFrame:
     return model.predict(feed_clean, keep=[recipe.ID, EVENT_TIME], out_col=recipe.LABEL)
 
 
+def late_records(feed: DataFrame, limit_seconds: float) -> DataFrame:
+    """Every delivery received more than ``limit_seconds`` after boarding, with ``delay_seconds``.
+
+    Each record is judged by itself, without a watermark, so none is lost however late it is.
+    """
+    waited = (F.col(ARRIVAL_TIME) - F.col(EVENT_TIME)).cast("interval second").cast("decimal(18,6)")
+    return feed.select("event_id", recipe.ID, EVENT_TIME, ARRIVAL_TIME, waited.cast("double").alias("delay_seconds")).where(
+        waited > F.lit(limit_seconds).cast("decimal(18,6)")
+    )
+
+
 def null_profile_by_day(feed: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
     """Running ``(boarded_day, column_name, rows_seen, null_count, null_share)``."""
     flags = feed.select(
