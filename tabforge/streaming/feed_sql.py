@@ -49,5 +49,5 @@ LATE_RECORDS_SQL = """
 SELECT event_id, passenger_id, boarded_at, received_at,
        (epoch_us(received_at) - epoch_us(boarded_at)) / 1e6 AS delay_seconds
 FROM manifest_feed
-WHERE epoch_us(received_at) - epoch_us(boarded_at) > 3600 * 1000000
+WHERE epoch_us(received_at) - epoch_us(boarded_at) > 3600000000
 """
