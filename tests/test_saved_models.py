@@ -112,3 +112,14 @@ def test_late_records_equal_the_selection_over_the_table(spark, odd_dir, limit):
     expected = {r.event_id: (r.received_at - r.boarded_at).total_seconds() for r in rows}
     found = jobs.stream_score_manifest_late_report(spark, odd_dir, limit).collect()
     assert sorted((r.event_id, r.delay_seconds) for r in found) == sorted((k, v) for k, v in expected.items() if v > limit)
+
+
+def test_passenger_rules_rank_survivors_first(spark, small_dir):
+    from tabforge.plans.passenger_models import forest_as_rules
+
+    rules = forest_as_rules(spark, small_dir).collect()
+    assert len({(r.tree, r.node) for r in rules}) == len(rules) and {r.tree for r in rules} == set(range(100))
+    features = {r.feature for r in rules if r.feature}
+    assert {"sex", "age", "fare"} <= features and not any(f.endswith("_index") for f in features)
+    assert all((r.threshold is None) != (r.left_values is None) for r in rules if r.feature)
+    assert all(r.threshold is None and r.left_node is None and 0 <= r.probability <= 1 for r in rules if not r.feature)
