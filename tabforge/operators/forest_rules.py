@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.operators.encoding import FrequencyIndexerModel
-from tabforge.operators.modeling import FittedForest
-from tabforge.session import scratch_path
+from tabforge.operators.modeling import FittedForest, forest_nodes
 
 
 def _slots(spark: SparkSession, model: FittedForest) -> DataFrame:
@@ -36,9 +35,7 @@ def forest_rules(spark: SparkSession, model: FittedForest) -> DataFrame:
     """
     if model.spec.scale:
         raise ValueError("thresholds of a forest on scaled features are not in the features' own units")
-    path = scratch_path(spark, "forest")
-    model.forest.save(path)
-    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").select("*", "split.*")
+    nodes = forest_nodes(spark, model.forest).select("*", "split.*")
     inner, nominal = F.col("leftChild") >= 0, F.col("numCategories") >= 0
     split = F.col("leftCategoriesOrThreshold")
     return nodes.join(F.broadcast(_slots(spark, model)), F.col("featureIndex") == F.col("slot"), "left").select(

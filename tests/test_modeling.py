@@ -7,16 +7,20 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tabforge.operators import modeling
 from tabforge.operators.datasets import assign_folds
 from tabforge.operators.metrics import binned_auc, exact_auc
 from tabforge.operators.modeling import (
+    LABEL_INDEX,
     ForestSpec,
     TwoClassLabelIndexer,
     best_candidate,
     cross_validate_forest,
     fit_forest,
+    forest,
     param_grid,
     prepare_training,
+    scores_by_depth,
     summarize_cv,
 )
 
@@ -118,6 +122,32 @@ def test_cross_validation_reports_every_fold(spark):
     assert best["mean_auc"] == max(s["mean_auc"] for s in summary)
 
 
+def test_forest_stopped_at_a_depth_scores_like_one_fitted_to_it(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.random(), rng.random(), rng.choice("abc")) for i in range(1500)]
+    rows = [(i, x, z, c, int(x * z + (c == "a") * 0.3 + rng.random() * 0.4 > 0.6)) for i, x, z, c in rows]
+    df = prepare_training(spark.createDataFrame(rows, "id bigint, x double, z double, cat string, target int"), "id", 3)
+    spec = ForestSpec(["cat"], ["x", "z"], "target", 1, num_trees=20, max_bins=16)
+    deep = fit_forest(df, spec, max_depth=7)
+    data = deep.features.transform(deep.label_model.transform(df)).select(spec.model_input, LABEL_INDEX)
+    got = scores_by_depth(deep.forest, data, [2, 4, 7]).collect()
+    for depth in (2, 4, 7):
+        alone = fit_forest(df, spec, max_depth=depth).score(df).select("probability_positive").collect()
+        assert sorted(r["score"] for r in got if r["max_depth"] == depth) == sorted(r[0] for r in alone)
+
+
+def test_cross_validation_grows_one_forest_per_fold_and_bins(spark, monkeypatch):
+    rows = [(x, float(x % 10), 1 if x % 10 >= 3 else 0, x // 10 % 2) for x in range(100)]
+    df = spark.createDataFrame(rows, "id bigint, x double, target int, fold int")
+    fitted = []
+    monkeypatch.setattr(modeling, "forest", lambda spec, *size: fitted.append(size) or forest(spec, *size))
+    metrics = cross_validate_forest(df, ForestSpec([], ["x"], "target", 1, num_trees=2), param_grid([4, 8], [1, 3, 2]))
+    assert sorted(fitted) == [(4, 3), (4, 3), (8, 3), (8, 3)]
+    assert [(m["fold"], m["max_bins"], m["max_depth"]) for m in metrics] == [
+        (f, b, d) for f in (0, 1) for b in (4, 8) for d in (1, 3, 2)
+    ]
+
+
 def test_cross_validation_rejects_single_class_fold(spark):
     rows = [(x, float(x), 1 if x >= 20 else 0, 0 if x < 50 else 1) for x in range(100)]
     df = spark.createDataFrame(rows, "id bigint, x double, target int, fold int")
