@@ -136,6 +136,12 @@ def test_forest_stopped_at_a_depth_scores_like_one_fitted_to_it(spark):
         assert sorted(r["score"] for r in got if r["max_depth"] == depth) == sorted(r[0] for r in alone)
 
 
+def test_only_deep_forests_keep_the_node_of_every_row(spark):
+    spec = ForestSpec([], ["x"], "target", 1)
+    assert not forest(spec).getCacheNodeIds()
+    assert forest(spec, max_depth=8).getCacheNodeIds()
+
+
 def test_cross_validation_grows_one_forest_per_fold_and_bins(spark, monkeypatch):
     rows = [(x, float(x % 10), 1 if x % 10 >= 3 else 0, x // 10 % 2) for x in range(100)]
     df = spark.createDataFrame(rows, "id bigint, x double, target int, fold int")
