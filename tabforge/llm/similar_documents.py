@@ -131,6 +131,27 @@ def _describe(texts: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
+def _packed_by_range(made: list[np.ndarray], ids: list[int], n_ranges: int) -> pd.DataFrame:
+    """The signatures ``made`` for each of the documents ``ids``, one row per range.
+
+    They are most of what a task holds, so ``made`` is emptied and no copy is kept longer than needed.
+    """
+    owner = np.repeat(np.array(ids, np.int64), [len(m) for m in made])
+    every = np.concatenate(made)
+    made.clear()
+    part = range_of(every, n_ranges)
+    order = np.lexsort((owner, part))
+    part = part[order]
+    owner = owner[order]
+    every = every[order]
+    del order
+    rows = []
+    for number, at in runs(part):
+        holders, held = np.unique(owner[at], return_counts=True)
+        rows.append((number, pack(holders), pack(held), pack(every[at])))
+    return pd.DataFrame(rows, columns=["part", "ids", "held", "signatures"])
+
+
 def _signature_rows(docs: DataFrame, rule: Similarity, n_ranges: int) -> DataFrame:
     """The signatures of all documents, packed by range: ``ids``, how many each has, and the signatures."""
 
@@ -144,17 +165,9 @@ def _signature_rows(docs: DataFrame, rule: Similarity, n_ranges: int) -> DataFra
                     if 2 * len(shingles) >= bands[-2]:
                         bands = size_bands(rule.percent, 4 * len(shingles))
                     made.append(signatures(shingles, rule.percent, bands))
-                    ids.append(np.full(len(made[-1]), doc, np.int64))
+                    ids.append(doc)
             if made:
-                every, owner = np.concatenate(made), np.concatenate(ids)
-                part = range_of(every, n_ranges)
-                order = np.lexsort((owner, part))
-                every, owner = every[order], owner[order]
-                rows = []
-                for number, at in runs(part[order]):
-                    holders, held = np.unique(owner[at], return_counts=True)
-                    rows.append((number, pack(holders), pack(held), pack(every[at])))
-                yield pd.DataFrame(rows, columns=["part", "ids", "held", "signatures"])
+                yield _packed_by_range(made, ids, n_ranges)
 
     return docs.mapInPandas(sign, "part long, ids binary, held binary, signatures binary")
 

@@ -35,7 +35,7 @@ class PieceTokenizer:
     by a pattern.  About ``remembered`` pieces are kept; those unused for longest go.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 500_000):
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
         pattern = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         for kind, letters in LATIN_KINDS.items():

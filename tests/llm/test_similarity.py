@@ -1,8 +1,10 @@
 """Similarity joins against comparisons of all pairs on small invented rows."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tabforge.llm import similar_documents, similar_vectors
@@ -98,3 +100,23 @@ def test_vectors_without_an_id_or_with_a_shared_one(spark):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
     assert similar_vectors.linked_vectors(spark.createDataFrame([], schema)).count() == 0
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_signing_keeps_few_copies_of_the_signatures():
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(300)) for _ in range(1500)]  # made up for the test
+    batch = pd.DataFrame({"id": range(len(texts)), "text": texts})
+
+    class Docs:
+        def mapInPandas(self, sign, schema):
+            return sign(iter([batch, batch]))
+
+    tracemalloc.start()
+    try:
+        for rows in similar_documents._signature_rows(Docs(), Similarity(), 16):
+            size = rows["signatures"].map(len).sum()
+            del rows
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 7 * size, peak / size
